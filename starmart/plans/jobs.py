@@ -35,8 +35,8 @@ from starmart.streaming.snapshots import SnapshotStore
 Day = dt.date | str | None
 
 
-def _wh(spark: SparkSession, root: str, as_of: Day = None) -> Warehouse:
-    return Warehouse.from_path(spark, root, as_of)
+def _wh(spark: SparkSession, root: str, as_of: Day = None, keep_facts: bool = False) -> Warehouse:
+    return Warehouse.from_path(spark, root, as_of, keep_facts)
 
 
 def _fk_checks(w: Warehouse, fact: str) -> list[DataFrame]:
@@ -146,7 +146,7 @@ def dimension_incremental_append(spark: SparkSession, root: str, first_batch_bef
 
 
 def build_fact_order(spark: SparkSession, root: str) -> DataFrame:
-    return _build(spark, _wh(spark, root), "fact_order")
+    return _build(spark, _wh(spark, root, keep_facts=True), "fact_order")
 
 
 def build_fact_order_literal(spark: SparkSession, root: str) -> DataFrame:
@@ -154,7 +154,7 @@ def build_fact_order_literal(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_fact_marketing(spark: SparkSession, root: str) -> DataFrame:
-    return _build(spark, _wh(spark, root), "fact_marketing")
+    return _build(spark, _wh(spark, root, keep_facts=True), "fact_marketing")
 
 
 def build_fact_marketing_literal(spark: SparkSession, root: str) -> DataFrame:
@@ -162,7 +162,7 @@ def build_fact_marketing_literal(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_fact_cum_order(spark: SparkSession, root: str) -> DataFrame:
-    return _build(spark, _wh(spark, root), "fact_cum_order")
+    return _build(spark, _wh(spark, root, keep_facts=True), "fact_cum_order")
 
 
 def build_fact_cum_order_literal(spark: SparkSession, root: str) -> DataFrame:
@@ -171,7 +171,7 @@ def build_fact_cum_order_literal(spark: SparkSession, root: str) -> DataFrame:
 
 def build_warehouse(spark: SparkSession, root: str, as_of: Day = None, out_dir: str | None = None) -> DataFrame:
     """Build, check and store all nineteen tables; returns (table_name, row_count)."""
-    return build_all(_wh(spark, root, as_of), spark, out_dir)
+    return build_all(_wh(spark, root, as_of, keep_facts=True), spark, out_dir)
 
 
 # ---------------------------------------------------------------- checks

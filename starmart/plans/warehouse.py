@@ -38,7 +38,7 @@ from starmart.sources.schemas import (
     SELLER_PLACE,
     text_limit,
 )
-from starmart.sources.storage import new_location
+from starmart.sources.storage import materialise, new_location
 
 WAREHOUSE_SOURCES = staging.ORDER_SOURCES + staging.PRODUCT_SOURCES + staging.LEAD_SOURCES
 
@@ -138,31 +138,45 @@ TABLE_ORDER = (
 class Warehouse:
     """Every warehouse table as a lazily built DataFrame over one set of sources."""
 
-    def __init__(self, sources: Mapping[str, DataFrame], as_of: dt.date | str | None = None):
+    def __init__(
+        self,
+        sources: Mapping[str, DataFrame],
+        as_of: dt.date | str | None = None,
+        keep_facts: bool = False,
+    ):
+        """``keep_facts`` materialises the facts once, for builds that check and then write them."""
         self.src = dict(sources)
         self.as_of = as_of
+        self.keep_facts = keep_facts
 
     @classmethod
-    def from_path(cls, spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> "Warehouse":
-        return cls(read_sources(spark, root, WAREHOUSE_SOURCES), as_of)
+    def from_path(
+        cls, spark: SparkSession, root: str, as_of: dt.date | str | None = None, keep_facts: bool = False
+    ) -> "Warehouse":
+        return cls(read_sources(spark, root, WAREHOUSE_SOURCES), as_of, keep_facts)
+
+    def _fact(self, df: DataFrame) -> DataFrame:
+        return materialise(df) if self.keep_facts else df
 
     # ------------------------------------------------------------ staging
+    # Staging tables feed every dimension and fact, so each is computed once and kept, as the
+    # stored staging tables of a warehouse are; lineage stops there.
 
     @cached_property
     def order_staging(self) -> DataFrame:
-        return staging.stage_orders(self.src)
+        return materialise(staging.stage_orders(self.src))
 
     @cached_property
     def product_staging(self) -> DataFrame:
-        return staging.stage_products(self.src)
+        return materialise(staging.stage_products(self.src))
 
     @cached_property
     def mql_staging(self) -> DataFrame:
-        return staging.stage_leads(self.src)
+        return materialise(staging.stage_leads(self.src))
 
     @cached_property
     def temp_order(self) -> DataFrame:
-        return staging.enrich_order_products(self.order_staging, self.product_staging)
+        return materialise(staging.enrich_order_products(self.order_staging, self.product_staging))
 
     @cached_property
     def temp_mql(self) -> DataFrame:
@@ -259,11 +273,11 @@ class Warehouse:
 
     @cached_property
     def fact_order(self) -> DataFrame:
-        return self._fact_order(literal=False)
+        return self._fact(self._fact_order(literal=False))
 
     @cached_property
     def fact_order_literal(self) -> DataFrame:
-        return self._fact_order(literal=True)
+        return self._fact(self._fact_order(literal=True))
 
     def _fact_cum_order(self, literal: bool) -> DataFrame:
         return (
@@ -278,11 +292,11 @@ class Warehouse:
 
     @cached_property
     def fact_cum_order(self) -> DataFrame:
-        return self._fact_cum_order(literal=False)
+        return self._fact(self._fact_cum_order(literal=False))
 
     @cached_property
     def fact_cum_order_literal(self) -> DataFrame:
-        return self._fact_cum_order(literal=True)
+        return self._fact(self._fact_cum_order(literal=True))
 
     @cached_property
     def staged_sellers(self) -> DataFrame:
@@ -292,7 +306,7 @@ class Warehouse:
     def fact_marketing(self) -> DataFrame:
         """One row per won lead whose seller has staged orders; order counts do not multiply it."""
         leads = self.mql_staging.join(self.staged_sellers, "seller_id", "left_semi")
-        return lookup(leads, self.dim_deals, ["sdr_id", "sr_id"], ["deal_id"]).select(*FACT_MARKETING_COLUMNS)
+        return self._fact(lookup(leads, self.dim_deals, ["sdr_id", "sr_id"], ["deal_id"]).select(*FACT_MARKETING_COLUMNS))
 
     @cached_property
     def fact_marketing_literal(self) -> DataFrame:
