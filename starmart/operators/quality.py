@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starmart.functions import sketches
+
 
 class IntegrityError(RuntimeError):
     """Raised when a check finds violations; nothing has been written at that point."""
@@ -86,13 +88,13 @@ def null_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(frames)
 
 
-def approx_distinct(tables: Mapping[str, DataFrame], rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-NULL values per column (relative error ``rsd``)."""
+def approx_distinct(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Estimated distinct non-NULL values per column, one sketch per column in one pass per table."""
     frames = [
         _per_column(
             df,
             name,
-            {f.name: F.approx_count_distinct(F.col(f"`{f.name}`"), rsd).cast("long") for f in df.schema.fields},
+            {f.name: sketches.approx_distinct(F.col(f"`{f.name}`")) for f in df.schema.fields},
             "distinct_values",
         )
         for name, df in tables.items()

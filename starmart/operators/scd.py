@@ -95,15 +95,20 @@ def _recompute_validity(versions: DataFrame, spec: VersionSpec) -> DataFrame:
     )
 
 
-def apply_scd2(dim: DataFrame, changes: DataFrame, spec: VersionSpec) -> DataFrame:
-    """Turn dated changes into versions of a type 2 dimension.
+def keyed_versions(
+    dim: DataFrame,
+    changes: DataFrame,
+    spec: VersionSpec,
+    last_key: int | None = None,
+    by_date_first: bool = False,
+) -> DataFrame:
+    """The versions that ``changes`` add to ``dim``, with their new surrogate keys.
 
-    ``changes`` holds the natural key, the attributes, ``change_date``, ``change_seq`` and
-    ``change_id``. Each distinct change opens a version starting on its date (attributes are not
-    compared, so an unchanged copy still makes a version); one whose (key, date, sequence) is
-    already a version is ignored. Only keys that receive a version are re-windowed; all other
-    rows pass through untouched. Existing keys never change; new versions are numbered above
-    the largest existing key in (key, date, sequence) order.
+    Copies of one change count once (largest ``change_id``); a change whose (key, date,
+    sequence) is already a version of ``dim`` is dropped. Keys continue after ``last_key`` (the
+    largest key of ``dim`` when not given) in (key, date, sequence) order, or in (date, key,
+    sequence) order with ``by_date_first``, which numbers each day's versions after all earlier
+    days' ones, exactly as applying the days one after another would.
     """
     identity = [spec.natural_key, spec.change_date, spec.seq]
     distinct_changes = latest_copies(
@@ -117,19 +122,43 @@ def apply_scd2(dim: DataFrame, changes: DataFrame, spec: VersionSpec) -> DataFra
     )
     existing = dim.select(spec.natural_key, spec.start, spec.seq)
     new_versions = candidates.join(existing, [spec.natural_key, spec.start, spec.seq], "left_anti")
-    keyed = assign_keys(
+    order = [spec.start, spec.natural_key, spec.seq] if by_date_first else [spec.natural_key, spec.start, spec.seq]
+    return assign_keys(
         new_versions,
-        [spec.natural_key, spec.start, spec.seq],
+        order,
         spec.surrogate_key,
-        start=max_key(dim, spec.surrogate_key),
-    ).withColumn(spec.flag, F.lit("N")).withColumn(spec.end, F.lit(OPEN_END))
-    touched = keyed.select(spec.natural_key).distinct()
+        start=max_key(dim, spec.surrogate_key) if last_key is None else last_key,
+    ).withColumn(spec.flag, F.lit("N")).withColumn(spec.end, F.lit(OPEN_END)).select(*spec.columns)
+
+
+def merge_versions(dim: DataFrame, versions: DataFrame, spec: VersionSpec) -> DataFrame:
+    """Add keyed versions to ``dim`` and re-window only the keys they touch.
+
+    A version whose (key, start, sequence) is already in ``dim`` is skipped, so merging the same
+    versions twice changes nothing. Every key's versions end where the next one starts; the last
+    one is current and open-ended. Untouched keys pass through unchanged.
+    """
+    fresh = versions.join(dim.select(spec.natural_key, spec.start, spec.seq), [spec.natural_key, spec.start, spec.seq], "left_anti")
+    touched = fresh.select(spec.natural_key).distinct()
     affected = dim.join(touched, spec.natural_key, "left_semi").select(*spec.columns)
     untouched = dim.join(touched, spec.natural_key, "left_anti").select(*spec.columns)
-    redone = _recompute_validity(affected.unionByName(keyed.select(*spec.columns)), spec)
+    redone = _recompute_validity(affected.unionByName(fresh.select(*spec.columns)), spec)
     return untouched.unionByName(redone)
 
 
+def apply_scd2(dim: DataFrame, changes: DataFrame, spec: VersionSpec, last_key: int | None = None) -> DataFrame:
+    """Turn dated changes into versions of a type 2 dimension.
+
+    ``changes`` holds the natural key, the attributes, ``change_date``, ``change_seq`` and
+    ``change_id``. Each distinct change opens a version starting on its date (attributes are not
+    compared, so an unchanged copy still makes a version); one whose (key, date, sequence) is
+    already a version is ignored. Only keys that receive a version are re-windowed; all other
+    rows pass through untouched. Existing keys never change; new versions are numbered above
+    the largest existing key in (key, date, sequence) order.
+    """
+    return merge_versions(dim, keyed_versions(dim, changes, spec, last_key), spec)
+
+
 def replace_version(
     dim: DataFrame,
     spec: VersionSpec,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.quality import union_all
-from starmart.operators.scd import PriorValueSpec, apply_scd2, apply_scd3, replays
+from starmart.operators.scd import PriorValueSpec, apply_scd2, apply_scd3, keyed_versions, merge_versions, replays
 from starmart.plans.warehouse import PRODUCT_VERSIONS
 from starmart.sources.schemas import SOURCES
 from starmart.streaming import maintain
@@ -30,22 +30,26 @@ def apply_customer_moves(dim: DataFrame, moves: DataFrame, keep_state: bool = Fa
 def apply_in_daily_batches(store: SnapshotStore, initial: DataFrame, changes: DataFrame) -> DataFrame:
     """Apply the feed one change date at a time, each day to the previous day's snapshot.
 
-    The batch id of a day is its ordinal, so a day already in the store's log is never applied
-    twice, and a rerun after an interruption continues with the first missing day. The loop
-    runs over distinct change dates (bounded by the calendar, not by the data); each day's work
-    is a Spark job.
+    The feed's versions are keyed once, in (date, product, sequence) order, which gives every
+    day's versions the keys that day-by-day numbering would. Each day then merges its versions
+    into the previous day's stored snapshot and stores the result: one job per day, reading the
+    previous snapshot from storage so lineage never grows. The batch id of a day is its ordinal,
+    so a day already in the store's log is never applied twice, and a rerun after an
+    interruption continues with the first missing day. The loop runs over distinct change dates
+    (bounded by the calendar, not by the data).
     """
-    if store.latest() is None:
-        store.commit(maintain.INITIAL_BATCH, initial)
-    days = [r[0] for r in changes.select("change_date").distinct().orderBy("change_date").collect()]
+    last = store.latest()
+    if last is None:
+        last = store.commit(maintain.INITIAL_BATCH, initial)
+    versions = keyed_versions(initial, changes, PRODUCT_VERSIONS, by_date_first=True)
+    days = [r[0] for r in versions.select("rowstartdate").distinct().orderBy("rowstartdate").collect()]
     for day in days:
         batch_id = day.toordinal()
-        last = store.latest()
         if last.batch_id >= batch_id:
             continue
-        todays = changes.where(F.col("change_date") == F.lit(day))
-        store.commit(batch_id, apply_product_changes(store.read(last), todays))
-    return store.current()
+        todays = versions.where(F.col("rowstartdate") == F.lit(day))
+        last = store.commit(batch_id, merge_versions(store.read(last), todays, PRODUCT_VERSIONS))
+    return store.read(last)
 
 
 def stream_product_changes(

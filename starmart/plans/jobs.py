@@ -178,7 +178,7 @@ def build_warehouse(spark: SparkSession, root: str, as_of: Day = None, out_dir:
 
 
 def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
-    return _wh(spark, root).foreign_key_report()
+    return _wh(spark, root, keep_facts=True).foreign_key_report()
 
 
 def check_column_rules(spark: SparkSession, root: str, as_of: Day = None) -> DataFrame:

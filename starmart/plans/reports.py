@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from starmart.functions.calendar import day_name, day_of_week
 from starmart.functions.matching import all_present
 from starmart.functions.money import exact_mean, exact_sum
+from starmart.functions.sketches import approx_distinct
 from starmart.plans import staging
 from starmart.plans.warehouse import Warehouse
 from starmart.sources.schemas import CUSTOMER_PLACE, PAYMENT_ATTRIBUTES, SELLER_PLACE
@@ -33,7 +34,6 @@ DELIVERED_COLUMNS = [
     "order_delivered_customer_date",
     "payment_value",
 ]
-RSD = 0.01
 
 
 def _is_delivered() -> F.Column:
@@ -97,7 +97,7 @@ def customer_order_value(delivered: DataFrame) -> DataFrame:
 
 def top_cities(delivered: DataFrame, k: int = 5, approx: bool = False) -> DataFrame:
     """The ``k`` (city, state) places with the largest delivered revenue; ties by city, then state."""
-    orders = F.approx_count_distinct("order_id", RSD) if approx else F.count_distinct("order_id")
+    orders = approx_distinct("order_id") if approx else F.count_distinct("order_id")
     return (
         delivered.groupBy("customer_city", "customer_state")
         .agg(orders.cast("long").alias("total_orders"), exact_sum("payment_value").alias("total_customers_payment"))
@@ -183,7 +183,7 @@ def customer_reach_by_state(order_staging: DataFrame, approx: bool = False) -> D
     orders = order_staging.select("customer_state", "customer_unique_id", "customer_id", "order_id").distinct()
 
     def distinct(c: str) -> F.Column:
-        return (F.approx_count_distinct(c, RSD) if approx else F.count_distinct(c)).cast("long")
+        return (approx_distinct(c) if approx else F.count_distinct(c)).cast("long")
 
     return orders.groupBy("customer_state").agg(
         distinct("customer_unique_id").alias("customers"),
@@ -269,13 +269,13 @@ RECONCILE_PAIRS = (
 def reconcile_counts(w: Warehouse, approx: bool = False) -> DataFrame:
     """Each dimension's size against the distinct keys of its staging table.
 
-    With ``approx`` the staged side is a HyperLogLog++ estimate and the flag allows 5%.
+    With ``approx`` the staged side is a HyperLogLog sketch estimate and the flag allows 5%.
     """
     from starmart.operators.quality import union_all
 
     frames = []
     for dim, key, staged in RECONCILE_PAIRS:
-        counter = F.approx_count_distinct(key, RSD) if approx else F.count_distinct(key)
+        counter = approx_distinct(key) if approx else F.count_distinct(key)
         label = [F.lit(dim).alias("table_name"), F.lit(key).alias("key_column")]
         frames.append(
             w.table(dim).agg(F.count(F.lit(1)).alias("dim_rows")).select(
