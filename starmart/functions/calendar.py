@@ -21,6 +21,13 @@ def day_name(ts: Column) -> Column:
     return F.date_format(ts, "EEE")
 
 
+CALENDAR_PARTS = ("year", "quarter", "month", "month_name", "day", "dow", "day_name")
+
+
+def calendar_names(prefix: str) -> list[str]:
+    return [f"{prefix}_{part}" for part in CALENDAR_PARTS]
+
+
 def calendar_columns(ts: str, prefix: str) -> dict[str, Column]:
     """Year, quarter, month, month name, day, weekday and day name of ``ts``, in that order."""
     c = F.col(ts)

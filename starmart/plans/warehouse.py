@@ -21,7 +21,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.calendar import calendar_columns
+from starmart.functions.calendar import calendar_columns, calendar_names
 from starmart.functions.money import exact_mean
 from starmart.operators import quality
 from starmart.operators.dimensions import keyed_dimension, members
@@ -81,7 +81,7 @@ FACT_MARKETING_COLUMNS = [
 DIM_TIME_COLUMNS = [
     "time_id",
     "order_purchase_timestamp",
-    *calendar_columns("order_purchase_timestamp", "order_purchase").keys(),
+    *calendar_names("order_purchase"),
     *ORDER_TIMESTAMPS[1:],
 ]
 
