@@ -5,26 +5,29 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.sources.schemas import SOURCES
 
-# CSV options shared by the writer and the typed reader, chosen so that a round trip keeps
-# every value: spaces are not trimmed, a NULL is an empty field while an empty string is a
-# quoted "", quotes are doubled, timestamps keep microseconds, and values may span lines.
+# CSV options chosen so that a round trip keeps every value: spaces are not trimmed, a NULL is
+# an empty field while an empty string is a quoted "", quotes are doubled, timestamps keep
+# microseconds, and values may span lines.
 CSV_OPTIONS = {
     "header": "true",
     "sep": ",",
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "dateFormat": "yyyy-MM-dd",
     "encoding": "UTF-8",
 }
+# The reader would turn a quoted "" into NULL as well; it reads it as this marker instead, and
+# the loader maps the marker back to the empty string.
+_EMPTY_MARK = "\u0000empty\u0000"
 
 
 def source_path(root: str, name: str) -> str:
@@ -62,16 +65,26 @@ def load_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
     The header line is skipped, not matched against the schema's names. A line with more or
     fewer fields than the schema, or a value that does not parse as its type, raises as soon
-    as the rows are read (``FAILFAST``), so nothing downstream is written.
+    as the rows are read (``FAILFAST``), so nothing downstream is written. Empty fields are
+    NULL; a quoted "" is the empty string.
     """
-    return (
+    raw = (
         spark.read.schema(schema)
         .options(**CSV_OPTIONS)
+        .option("emptyValue", _EMPTY_MARK)
         .option("mode", "FAILFAST")
         .option("enforceSchema", "true")
         .option("multiLine", "true")
         .csv(path)
     )
+    return raw.select(
+        *[
+            F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType)
+            else F.col(f.name)
+            for f in schema.fields
+        ]
+    )
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
