@@ -60,15 +60,18 @@ def _build(spark: SparkSession, w: Warehouse, name: str) -> DataFrame:
 
 
 def stage_orders(spark: SparkSession, root: str) -> DataFrame:
-    return _build(spark, _wh(spark, root), "order_staging")
+    src = files.read_sources(spark, root, staging.ORDER_SOURCES)
+    return store(spark, staging.stage_orders(src), "order_staging")
 
 
 def stage_products(spark: SparkSession, root: str) -> DataFrame:
-    return _build(spark, _wh(spark, root), "product_staging")
+    src = files.read_sources(spark, root, staging.PRODUCT_SOURCES)
+    return store(spark, staging.stage_products(src), "product_staging")
 
 
 def stage_leads(spark: SparkSession, root: str) -> DataFrame:
-    return _build(spark, _wh(spark, root), "mql_staging")
+    src = files.read_sources(spark, root, staging.LEAD_SOURCES)
+    return store(spark, staging.stage_leads(src), "mql_staging")
 
 
 def enrich_order_products(spark: SparkSession, root: str) -> DataFrame:
