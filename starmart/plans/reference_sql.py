@@ -277,6 +277,17 @@ FROM (SELECT DISTINCT d.*, t.order_purchase_year, t.order_purchase_month
 GROUP BY 1, 2"""
 )
 
+DELIVERY_DELAY_BY_STATE = staging_query(
+    """SELECT customer_state, COUNT(DISTINCT order_id) AS orders,
+  CAST(SUM(CAST(delay AS DECIMAL(38,0))) AS DOUBLE) / CAST(COUNT(delay) AS DOUBLE) / 86400000000 AS mean_delay_days,
+  CAST(COUNT(*) FILTER (WHERE delay > 0) AS DOUBLE) / CAST(COUNT(delay) AS DOUBLE) AS late_share
+FROM (SELECT DISTINCT order_id, customer_state,
+        epoch_us(order_delivered_customer_date) - epoch_us(order_estimated_delivery_date) AS delay
+      FROM order_staging
+      WHERE order_status = 'delivered' AND order_delivered_customer_date IS NOT NULL) d
+GROUP BY 1"""
+)
+
 WEEKDAY_PURCHASE_COUNTS = staging_query(
     """SELECT CAST(dayofweek(order_purchase_timestamp) AS INTEGER) AS order_purchase_dow,
   strftime(order_purchase_timestamp, '%a') AS order_purchase_day_name, COUNT(DISTINCT order_id) AS orders

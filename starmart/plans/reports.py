@@ -146,6 +146,32 @@ def monthly_delivered_revenue(w: Warehouse) -> DataFrame:
     )
 
 
+MICROS_PER_DAY = 86_400_000_000
+
+
+def delivery_delay_by_state(order_staging: DataFrame) -> DataFrame:
+    """Per customer state: delivered orders, mean days delivered after the estimate, late share.
+
+    Orders count once whatever their lines and payments (rows are reduced to one per order
+    first). Delays are summed exactly in microseconds; a negative delay is an early delivery.
+    """
+    delivered = order_staging.where(_is_delivered()).select(
+        "order_id", "customer_state", "order_delivered_customer_date", "order_estimated_delivery_date"
+    ).distinct()
+    delay = F.timestamp_diff("MICROSECOND", F.col("order_estimated_delivery_date"), F.col("order_delivered_customer_date"))
+    return (
+        delivered.withColumn("_delay", delay)
+        .groupBy("customer_state")
+        .agg(
+            F.count_distinct("order_id").alias("orders"),
+            (F.sum(F.col("_delay").cast("decimal(38,0)")).cast("double") / F.count("_delay").cast("double") / MICROS_PER_DAY).alias(
+                "mean_delay_days"
+            ),
+            (F.count_if(F.col("_delay") > 0).cast("double") / F.count("_delay").cast("double")).alias("late_share"),
+        )
+    )
+
+
 def weekday_purchase_counts(order_staging: DataFrame) -> DataFrame:
     orders = order_staging.select("order_id", "order_purchase_timestamp").distinct()
     ts = F.col("order_purchase_timestamp")

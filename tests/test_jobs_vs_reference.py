@@ -78,6 +78,7 @@ CASES = {
     "top_cities_from_sources": (jobs.top_cities_from_sources, ref.TOP_CITIES_BY_REVENUE),
     "monthly_delivered_revenue": (jobs.monthly_delivered_revenue, ref.MONTHLY_DELIVERED_REVENUE),
     "weekday_purchase_counts": (jobs.weekday_purchase_counts, ref.WEEKDAY_PURCHASE_COUNTS),
+    "delivery_delay_by_state": (jobs.delivery_delay_by_state, ref.DELIVERY_DELAY_BY_STATE),
     "category_sales_summary": (jobs.category_sales_summary, ref.CATEGORY_SALES_SUMMARY),
     "seller_revenue_by_state": (jobs.seller_revenue_by_state, ref.SELLER_REVENUE_BY_STATE),
     "customer_reach_by_state": (jobs.customer_reach_by_state, ref.CUSTOMER_REACH_BY_STATE),
@@ -118,6 +119,7 @@ ODD_CASES = (
     "merge_match_counts",
     "check_primary_keys",
     "profile_nulls",
+    "delivery_delay_by_state",
 )
 
 
