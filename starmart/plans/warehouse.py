@@ -389,9 +389,3 @@ def build_warehouse(w: Warehouse, spark: SparkSession, out_dir: str | None = Non
             )
         )
     return quality.union_all(counts)
-
-
-def stored_warehouse(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
-    """The tables of a finished build, read back from ``out_dir``."""
-    return {name: read_table(spark, f"{out_dir}/{name}") for name in TABLE_ORDER}
-
