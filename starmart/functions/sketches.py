@@ -15,7 +15,10 @@ LG_K = 14
 
 
 def approx_distinct(col: str | Column) -> Column:
-    """Estimated number of distinct non-NULL values (text form, so any column type is accepted)."""
+    """Estimated number of distinct non-NULL values (text form, so any column type is accepted).
+
+    The sketch skips empty text; the sign in front makes it count.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(c.cast("string"), LG_K))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), c.cast("string")), LG_K))
     return F.coalesce(estimate, F.lit(0)).cast("long")

@@ -165,12 +165,16 @@ def replace_version(
     key_value: str,
     values: Mapping[str, object] | DataFrame,
     day: dt.date | str,
-    seq: int = 1,
+    seq: int | None = None,
 ) -> DataFrame:
     """Close the current version of one key on ``day`` and open a new one with ``values``.
 
-    ``values`` maps every attribute to its new value, or is a one-row DataFrame of them.
+    ``values`` maps every attribute to its new value, or is a one-row DataFrame of them. Without
+    ``seq``, the version follows those that the key already has on that day.
     """
+    if seq is None:
+        same_day = dim.where((F.col(spec.natural_key) == key_value) & (F.col(spec.start) == _day(day)))
+        seq = int(same_day.agg(F.max(spec.seq)).first()[0] or 0) + 1
     if isinstance(values, DataFrame):
         change = values.select(*spec.attributes)
     else:

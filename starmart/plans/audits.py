@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starmart.operators import quality
 from starmart.operators.merge import match_counts
 from starmart.plans import staging
-from starmart.sources.files import read_sources
+from starmart.sources.files import read_sources, stored_source
 from starmart.sources.schemas import SOURCE_ORDER
 
 # Columns whose value distribution the source audit lists.
@@ -58,6 +58,11 @@ def all_sources(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return read_sources(spark, root, SOURCE_ORDER)
 
 
+def stored_sources(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """Every source as its files describe it, to profile what has really arrived."""
+    return {name: stored_source(spark, root, name) for name in SOURCE_ORDER}
+
+
 def profile_shape(src: Mapping[str, DataFrame]) -> DataFrame:
     return quality.shape(src)
 

@@ -30,25 +30,23 @@ def apply_customer_moves(dim: DataFrame, moves: DataFrame, keep_state: bool = Fa
 def apply_in_daily_batches(store: SnapshotStore, initial: DataFrame, changes: DataFrame) -> DataFrame:
     """Apply the feed one change date at a time, each day to the previous day's snapshot.
 
-    The feed's versions are keyed once, in (date, product, sequence) order, which gives every
-    day's versions the keys that day-by-day numbering would. Each day then merges its versions
-    into the previous day's stored snapshot and stores the result: one job per day, reading the
-    previous snapshot from storage so lineage never grows. The batch id of a day is its ordinal,
-    so a day already in the store's log is never applied twice, and a rerun after an
-    interruption continues with the first missing day. The loop runs over distinct change dates
-    (bounded by the calendar, not by the data).
+    Changes that the last stored snapshot already holds are left out, whatever their date, so a
+    resumed run applies late changes too and goes on after an interruption. The new versions are
+    keyed once, above the snapshot's largest key in (date, product, sequence) order, which gives
+    every day's versions the keys that day-by-day numbering would. Each day then merges its
+    versions into the previous snapshot and stores the result. The loop runs over distinct change
+    dates (bounded by the calendar, not by the data); a snapshot is numbered by its day, or after
+    the last one where a late day follows it.
     """
     last = store.latest()
     if last is None:
         last = store.commit(maintain.INITIAL_BATCH, initial)
-    versions = keyed_versions(initial, changes, PRODUCT_VERSIONS, by_date_first=True)
+    versions = keyed_versions(store.read(last), changes, PRODUCT_VERSIONS, by_date_first=True)
     days = [r[0] for r in versions.select("rowstartdate").distinct().orderBy("rowstartdate").collect()]
     for day in days:
-        batch_id = day.toordinal()
-        if last.batch_id >= batch_id:
-            continue
         todays = versions.where(F.col("rowstartdate") == F.lit(day))
-        last = store.commit(batch_id, merge_versions(store.read(last), todays, PRODUCT_VERSIONS))
+        number = max(day.toordinal(), last.batch_id + 1)
+        last = store.commit(number, merge_versions(store.read(last), todays, PRODUCT_VERSIONS))
     return store.read(last)
 
 

@@ -208,11 +208,11 @@ def preview_staging(spark: SparkSession, root: str) -> DataFrame:
 
 
 def profile_shape(spark: SparkSession, root: str) -> DataFrame:
-    return audits.profile_shape(audits.all_sources(spark, root))
+    return audits.profile_shape(audits.stored_sources(spark, root))
 
 
 def profile_columns(spark: SparkSession, root: str) -> DataFrame:
-    return audits.profile_columns(spark, audits.all_sources(spark, root))
+    return audits.profile_columns(spark, audits.stored_sources(spark, root))
 
 
 def profile_nulls(spark: SparkSession, root: str) -> DataFrame:

@@ -35,8 +35,17 @@ def source_path(root: str, name: str) -> str:
 
 
 def read_source(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read one raw source table with its declared schema."""
-    return spark.read.schema(schema or SOURCES[name]).parquet(source_path(root, name))
+    """Read one raw source table with its declared schema; a missing or renamed column is an error."""
+    declared = schema or SOURCES[name]
+    missing = set(declared.names) - set(stored_source(spark, root, name).columns)
+    if missing:
+        raise ValueError(f"{source_path(root, name)} lacks the columns {sorted(missing)}")
+    return spark.read.schema(declared).parquet(source_path(root, name))
+
+
+def stored_source(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """One raw source table with the columns and types its files have."""
+    return spark.read.parquet(source_path(root, name))
 
 
 def read_sources(spark: SparkSession, root: str, names: Iterable[str]) -> dict[str, DataFrame]:

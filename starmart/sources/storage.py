@@ -3,7 +3,8 @@
 Jobs never write next to their inputs. Materialised intermediates (``DataFrame.checkpoint``)
 and fresh output folders live under the session's ``spark.checkpoint.dir``, the shared folder
 a cluster names for exactly this purpose. Only when the session names none (a laptop or a test
-run) does the library pick a private local folder for the life of the process.
+run) does the library pick a private local folder for the life of the process; on a cluster it
+raises, since other machines would not see that folder.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ def work_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError(f"{CHECKPOINT_CONF} must name a folder that all machines of the cluster share")
         configured = tempfile.mkdtemp(prefix="starmart-checkpoints-")
         log.warning("%s is unset; using the local folder %s", CHECKPOINT_CONF, configured)
         spark.conf.set(CHECKPOINT_CONF, configured)
