@@ -14,8 +14,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from starmart.llm.tables import map_rows, read_table, store, text_bytes
 
@@ -161,14 +163,22 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def find(batch: pa.RecordBatch) -> list:
-        found = [anchors(t) for t in batch.column(2).to_pylist()]
+        texts = batch.column(2).to_pylist()
+        found = [anchors(t) for t in texts]
         row = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]))
-        return [batch.column(0).take(row), batch.column(1).take(row), *(np.concatenate(x) for x in zip(*found))]
-
-    places = map_rows(docs, find, f"doc_id {kind}, mark bigint, anchor bigint, first bigint, last bigint", CHUNK_BYTES)
-    places = places.select("doc_id", "mark", "anchor", (F.col("first") * 2**24 + F.col("last") - F.col("first")).alias("span"))
-
-    def often(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, first, last = (np.concatenate(x) for x in zip(*found))
+        digests = [
+            xxhash.xxh64_intdigest(t[a:b]) - 2**63
+            for t, (_, starts, ends) in zip(texts, found)
+            for a, b in zip(starts.tolist(), (ends + LENGTH).tolist())
+        ]
+        return [batch.column(0).take(row), batch.column(1).take(row), hashes, first << 24 | last - first, digests]
+
+    names = "doc_id mark anchor span digest".split()
+    schema = f"doc_id {kind}, mark bigint, anchor bigint, span bigint"
+    places = map_rows(docs, find, f"{schema}, digest bigint", CHUNK_BYTES)
+
+    def often(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
         """Rows whose anchor stands more than once; the last row waits for the next batch."""
         last, joined = None, False
         for batch in batches:
@@ -179,15 +189,38 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
             anchor = batch.column(2).to_numpy()
             same = np.r_[joined, anchor[1:] == anchor[:-1]]
             keep = same | np.r_[same[1:], False]
-            yield batch.slice(0, batch.num_rows - 1).filter(pa.array(keep[:-1]))
+            yield list(zip(*(c.to_pylist() for c in batch.slice(0, batch.num_rows - 1).filter(pa.array(keep[:-1])).columns)))
             last, joined = batch.slice(batch.num_rows - 1), bool(same[-1])
         if last is not None and joined:
-            yield last
-
-    dealt = places.repartition("anchor").sortWithinPartitions("anchor")
-    shared = dealt.mapInArrow(often, places.schema).groupBy("doc_id", "mark").agg(
-        F.collect_set(F.struct("anchor", "span")).alias("spans")
-    )
+            yield list(zip(*(c.to_pylist() for c in last.columns)))
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Later copies of an anchor's whole surroundings are settled; the rest has to be compared."""
+        current, opening, seen = None, None, {}
+        for rows in often(batches):
+            out = []
+            for doc_id, mark, anchor, span, digest in rows:
+                place = doc_id, mark, anchor, span
+                if anchor != current:
+                    current, opening, seen = anchor, place, {digest: place}
+                elif digest in seen:
+                    if seen[digest] != place:
+                        out.append((*place, True))
+                else:
+                    if opening:
+                        out.append((*opening, False))
+                        opening = None
+                    seen[digest] = place
+                    out.append((*place, False))
+            if out:
+                types = [places_type, pa.int64(), pa.int64(), pa.int64(), pa.bool_()]
+                columns = [pa.array(c, t) for c, t in zip(zip(*out), types)]
+                yield pa.RecordBatch.from_arrays(columns, [*names[:4], "settled"])
+
+    places_type = to_arrow_type(docs.schema["doc_id"].dataType)
+    dealt = places.repartition("anchor").sortWithinPartitions("anchor", F.col("doc_id").asc_nulls_last(), "mark", "span")
+    found = store(dealt.mapInArrow(settle, f"{schema}, settled boolean"), "places")
+    shared = found.where("not settled").groupBy("doc_id", "mark").agg(F.collect_set(F.struct("anchor", "span")).alias("spans"))
     near = docs.join(shared.withColumnRenamed("doc_id", "__id"), (F.col("doc_id").eqNullSafe(F.col("__id"))) & (docs["mark"] == shared["mark"]))
 
     def cut(batch: pa.RecordBatch) -> list:
@@ -209,12 +242,13 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = _find_repeats(row for b in batches for row in zip(*(c.to_pylist() for c in b.columns)))
-        id_type = pa.int64() if kind == "bigint" else None
         while rows := [row for _, row in zip(range(100_000), found)]:
-            yield pa.RecordBatch.from_arrays([pa.array(c, id_type if not n else None) for n, c in enumerate(zip(*rows))], ["doc_id", "mark", "first", "last"])
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64() if n else places_type) for n, c in enumerate(zip(*rows))], ["doc_id", "mark", "first", "last"])
 
     ordered = slices.repartition("anchor").sortWithinPartitions("anchor", F.col("doc_id").asc_nulls_last(), "mark", "first")
-    windows = ordered.mapInArrow(compare, f"doc_id {kind}, mark bigint, first bigint, last bigint")
+    start = F.shiftright("span", 24)
+    copies = found.where("settled").select("doc_id", "mark", start.alias("first"), (start + F.col("span").bitwiseAND(2**24 - 1)).alias("last"))
+    windows = ordered.mapInArrow(compare, f"doc_id {kind}, mark bigint, first bigint, last bigint").unionByName(copies)
     return windows.groupBy("doc_id", "mark").agg(F.collect_set(F.struct("first", "last")).alias("windows"))
 
 
