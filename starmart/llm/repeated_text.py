@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from starmart.llm.tables import map_rows, read_table, store, text_bytes
 
 LENGTH = 100
-ANCHOR = 32
+ANCHOR = 48
 CHUNK_BYTES = 4_000_000
 WIDE = 64
 
@@ -30,11 +30,12 @@ WIDE = 64
 def _anchor_hashes(text: np.ndarray) -> np.ndarray:
     """A hash of the ANCHOR bytes from every position on."""
     h = (text.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
-    step = 1
-    while step < ANCHOR:
+    covered = 1
+    while covered < ANCHOR:
+        step = min(covered, ANCHOR - covered)
         h = (h[:-step] * np.uint64(0xBF58476D1CE4E5B9) + h[step:]) * np.uint64(0x94D049BB133111EB)
         h ^= h >> np.uint64(29)
-        step *= 2
+        covered += step
     return h
 
 
