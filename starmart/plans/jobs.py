@@ -280,6 +280,10 @@ def monthly_delivered_revenue(spark: SparkSession, root: str) -> DataFrame:
     return reports.monthly_delivered_revenue(_wh(spark, root))
 
 
+def payment_mix_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return reports.payment_mix_by_month(_wh(spark, root))
+
+
 def delivery_delay_by_state(spark: SparkSession, root: str) -> DataFrame:
     src = files.read_sources(spark, root, staging.ORDER_SOURCES)
     return reports.delivery_delay_by_state(staging.stage_orders(src))

@@ -40,18 +40,18 @@ def _is_delivered() -> F.Column:
     return (F.col("order_status") == DELIVERED) & F.col("order_delivered_customer_date").isNotNull()
 
 
-def delivered_rows(w: Warehouse, literal: bool = False, place: str = "customer", extra: tuple[str, ...] = ()) -> DataFrame:
+def delivered_rows(w: Warehouse, literal: bool = False, place: str = "customer", extra: tuple[str, ...] = (), of_payment: tuple[str, ...] = ()) -> DataFrame:
     """Order fact rows with the attributes the reports need, restricted to delivered orders.
 
     ``place`` chooses where city and state come from: the customer dimension or the customer
-    location dimension. ``extra`` adds purchase calendar columns from the time dimension.
+    location dimension. ``extra`` adds purchase calendar columns from the time dimension, ``of_payment`` columns of the payment.
     """
     fact = (w.fact_order_literal if literal else w.fact_order).where(F.col("order_id").isNotNull())
     orders = w.dim_order.select("order_id", "order_status").where(F.col("order_status") == DELIVERED)
     times = w.dim_time.select("time_id", "order_delivered_customer_date", *extra).where(
         F.col("order_delivered_customer_date").isNotNull()
     )
-    payments = w.dim_payments.select("payment_id", "payment_value")
+    payments = w.dim_payments.select("payment_id", "payment_value", *of_payment)
     customers = w.dim_customer.select("customer_id", "customer_unique_id", *CUSTOMER_PLACE[1:])
     rows = (
         fact.select("order_id", "time_id", "customer_id", "customer_location_id", "payment_id")
@@ -64,7 +64,7 @@ def delivered_rows(w: Warehouse, literal: bool = False, place: str = "customer",
     else:
         places = w.dim_customer_location.select("customer_location_id", *CUSTOMER_PLACE[1:])
         rows = rows.join(customers.drop(*CUSTOMER_PLACE[1:]), "customer_id").join(places, "customer_location_id")
-    return rows.select(*DELIVERED_COLUMNS, *extra)
+    return rows.select(*DELIVERED_COLUMNS, *extra, *of_payment)
 
 
 def delivered_payments(w: Warehouse, literal: bool = False) -> DataFrame:
@@ -146,6 +146,16 @@ def monthly_delivered_revenue(w: Warehouse) -> DataFrame:
     )
 
 
+def payment_mix_by_month(w: Warehouse) -> DataFrame:
+    """Delivered revenue per purchase month and payment type.
+
+    Payments of one order with equal type and value count once, as in the other revenue reports.
+    """
+    month = ("order_purchase_year", "order_purchase_month")
+    rows = delivered_rows(w, extra=month, of_payment=("payment_type",)).distinct()
+    return rows.groupBy(*month, "payment_type").agg(exact_sum("payment_value").alias("total_payment"))
+
+
 MICROS_PER_DAY = 86_400_000_000
 
 
