@@ -3,8 +3,8 @@
 A global ``row_number()`` would sort every member in a single task. Instead the members are
 range-partitioned on their natural key and sorted within each partition, so partition ``p``
 holds a contiguous, ordered slice of the key space. Each row records its partition and its
-position there; the result is checkpointed so that a recomputation cannot move the sampled
-range boundaries. The partition sizes (one row per partition, a bound set by configuration,
+position there; the result is stored so that a recomputation cannot move the sampled range
+boundaries. The partition sizes (one row per partition, a bound set by configuration,
 not by the data) give each partition its offset, and ``offset + position`` is the row's rank in
 the total order. The keys therefore equal ``row_number()`` over the natural key (ascending,
 NULLs last) whatever the number of partitions or executors.
@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.sources.storage import materialise
@@ -49,19 +49,14 @@ def assign_keys(
         .withColumn(_POS, F.monotonically_increasing_id())
     )
     frozen = materialise(ranged)
-    sizes = frozen.groupBy(_PART).agg(F.count(F.lit(1)).alias("_sm_n"), F.min(_POS).alias("_sm_first"))
-    # One row per partition: a single-task window here is bounded by the partition count.
-    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        _PART,
-        "_sm_first",
-        F.coalesce(F.sum("_sm_n").over(before), F.lit(0)).alias("_sm_offset"),
-    )
-    keyed = frozen.join(F.broadcast(offsets), _PART).select(
-        (F.lit(start) + F.col("_sm_offset") + (F.col(_POS) - F.col("_sm_first")) + 1).cast("long").alias(key_name),
-        *[F.col(c) for c in members.columns],
-    )
-    return keyed
+    # One row per partition reaches the driver: bounded by the partition count, not by the data.
+    sizes = frozen.groupBy(_PART).agg(F.count(F.lit(1)).alias("n"), F.min(_POS).alias("first")).orderBy(_PART).collect()
+    shifts, before = [0] * (sizes[-1][_PART] + 1 if sizes else 1), start
+    for part, n, first in sizes:
+        shifts[part] = before - first + 1
+        before += n
+    shift = F.get(F.array(*[F.lit(s).cast("long") for s in shifts]), F.col(_PART))
+    return frozen.select((F.col(_POS) + shift).alias(key_name), *[F.col(c) for c in members.columns])
 
 
 def max_key(df: DataFrame, key_name: str) -> int:

@@ -39,6 +39,11 @@ def _wh(spark: SparkSession, root: str, as_of: Day = None, keep_facts: bool = Fa
     return Warehouse.from_path(spark, root, as_of, keep_facts)
 
 
+def _order_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Order staging as a plan, for reports that read it once: nothing is stored, unused columns are never read."""
+    return staging.stage_orders(files.read_sources(spark, root, staging.ORDER_SOURCES))
+
+
 def _fk_checks(w: Warehouse, fact: str) -> list[DataFrame]:
     return [
         quality.foreign_key_violations(w.table(f), f, c, w.table(d), dc) for f, c, d, dc in FOREIGN_KEYS if f == fact
@@ -153,7 +158,7 @@ def build_fact_order(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_fact_order_literal(spark: SparkSession, root: str) -> DataFrame:
-    return _build(spark, _wh(spark, root), "fact_order_literal")
+    return _build(spark, _wh(spark, root, keep_facts=True), "fact_order_literal")
 
 
 def build_fact_marketing(spark: SparkSession, root: str) -> DataFrame:
@@ -201,7 +206,7 @@ def staging_null_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def preview_staging(spark: SparkSession, root: str) -> DataFrame:
-    return reports.preview_staging(_wh(spark, root).order_staging)
+    return reports.preview_staging(_order_rows(spark, root))
 
 
 # ---------------------------------------------------------------- source audits
@@ -285,28 +290,28 @@ def payment_mix_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 
 def delivery_delay_by_state(spark: SparkSession, root: str) -> DataFrame:
-    src = files.read_sources(spark, root, staging.ORDER_SOURCES)
-    return reports.delivery_delay_by_state(staging.stage_orders(src))
+    return reports.delivery_delay_by_state(_order_rows(spark, root))
 
 
 def weekday_purchase_counts(spark: SparkSession, root: str) -> DataFrame:
-    return reports.weekday_purchase_counts(_wh(spark, root).order_staging)
+    return reports.weekday_purchase_counts(_order_rows(spark, root))
 
 
 def category_sales_summary(spark: SparkSession, root: str) -> DataFrame:
-    return reports.category_sales_summary(_wh(spark, root).temp_order)
+    products = staging.stage_products(files.read_sources(spark, root, staging.PRODUCT_SOURCES))
+    return reports.category_sales_summary(staging.enrich_order_products(_order_rows(spark, root), products))
 
 
 def seller_revenue_by_state(spark: SparkSession, root: str) -> DataFrame:
-    return reports.seller_revenue_by_state(_wh(spark, root).order_staging)
+    return reports.seller_revenue_by_state(_order_rows(spark, root))
 
 
 def customer_reach_by_state(spark: SparkSession, root: str) -> DataFrame:
-    return reports.customer_reach_by_state(_wh(spark, root).order_staging)
+    return reports.customer_reach_by_state(_order_rows(spark, root))
 
 
 def approx_customer_reach_by_state(spark: SparkSession, root: str) -> DataFrame:
-    return reports.customer_reach_by_state(_wh(spark, root).order_staging, approx=True)
+    return reports.customer_reach_by_state(_order_rows(spark, root), approx=True)
 
 
 def lead_conversion_by_origin(spark: SparkSession, root: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The marketplace star schema: eleven dimensions and three facts over the staging tables.
 
 ``Warehouse`` holds lazily built DataFrames for every table. Dimensions with surrogate keys are
-numbered once and checkpointed (see ``operators.keys``), so every fact that looks them up sees
+numbered once and stored (see ``operators.keys``), so every fact that looks them up sees
 the same keys. ``build_warehouse`` runs every integrity check as one action and writes the
 tables to a fresh folder only when all of them pass.
 
@@ -18,6 +18,7 @@ import datetime as dt
 from collections.abc import Mapping
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -259,7 +260,9 @@ class Warehouse:
         sold = rows.select(
             *[F.col(f"_p_{c}").alias(c) if c in FACT_MEASURES else F.col(c) for c in FACT_ORDER_COLUMNS]
         )
-        unsold = products.join(sold.select("product_unique_id"), "product_unique_id", "left_anti").select(
+        sold = self._fact(sold)
+        # Only distinct products meet here, however often the popular ones were sold.
+        unsold = products.join(sold.select("product_unique_id").distinct(), "product_unique_id", "left_anti").select(
             *[
                 F.col("product_unique_id")
                 if c == "product_unique_id"
@@ -273,11 +276,11 @@ class Warehouse:
 
     @cached_property
     def fact_order(self) -> DataFrame:
-        return self._fact(self._fact_order(literal=False))
+        return self._fact_order(literal=False)
 
     @cached_property
     def fact_order_literal(self) -> DataFrame:
-        return self._fact(self._fact_order(literal=True))
+        return self._fact_order(literal=True)
 
     def _fact_cum_order(self, literal: bool) -> DataFrame:
         return (
@@ -359,6 +362,29 @@ class Warehouse:
         )
 
 
+# Written last by ``build_warehouse``: table names and row counts. A folder without it is unfinished.
+CONTENTS = "contents"
+
+
+class StoredWarehouse:
+    """The tables that ``build_warehouse`` wrote, by the names ``Warehouse`` gives them; reports take either."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        try:
+            self.contents = read_table(spark, f"{path}/{CONTENTS}")
+        except AnalysisException as error:
+            raise ValueError(f"{path} holds no finished warehouse") from error
+        self.spark, self.path = spark, path
+
+    def table(self, name: str) -> DataFrame:
+        return read_table(self.spark, f"{self.path}/{name}")
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in TABLE_ORDER:
+            raise AttributeError(f"a stored warehouse has no table {name}")
+        return self.table(name)
+
+
 def store(spark: SparkSession, df: DataFrame, name: str, checks: list[DataFrame] | None = None) -> DataFrame:
     """Check, then write ``df`` to a new folder and return the stored table."""
     if checks:
@@ -376,6 +402,7 @@ def build_warehouse(w: Warehouse, spark: SparkSession, out_dir: str | None = Non
     ``length_findings`` but does not block the load, since raw city names exceed the declared
     100 characters. The tables go to a new folder, so an interrupted run never damages an
     earlier build, and surrogate keys are deterministic, so a rerun gives the same tables.
+    ``StoredWarehouse`` opens the folder, once the report is stored there as well.
     """
     quality.enforce(w.primary_key_findings() + w.required_findings() + w.foreign_key_findings())
     out = out_dir or new_location(spark, "warehouse")
@@ -388,4 +415,5 @@ def build_warehouse(w: Warehouse, spark: SparkSession, out_dir: str | None = Non
                 F.lit(name).alias("table_name"), "row_count"
             )
         )
-    return quality.union_all(counts)
+    write_table(quality.union_all(counts), f"{out}/{CONTENTS}")
+    return read_table(spark, f"{out}/{CONTENTS}")

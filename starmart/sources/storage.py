@@ -1,10 +1,10 @@
 """Where jobs keep intermediate and output data.
 
-Jobs never write next to their inputs. Materialised intermediates (``DataFrame.checkpoint``)
-and fresh output folders live under the session's ``spark.checkpoint.dir``, the shared folder
-a cluster names for exactly this purpose. Only when the session names none (a laptop or a test
-run) does the library pick a private local folder for the life of the process; on a cluster it
-raises, since other machines would not see that folder.
+Jobs never write next to their inputs. Materialised intermediates and fresh output folders live
+under the session's ``spark.checkpoint.dir``, the shared folder a cluster names for exactly this
+purpose. Only when the session names none (a laptop or a test run) does the library pick a
+private local folder for the life of the process; on a cluster it raises, since other machines
+would not see that folder.
 """
 
 from __future__ import annotations
@@ -43,11 +43,13 @@ def new_location(spark: SparkSession, name: str) -> str:
 
 
 def materialise(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+    """Compute ``df`` once, store it as Parquet in a new work folder and return the stored rows.
 
     Used where later steps must see exactly the same rows twice (for example surrogate keys
     numbered from partition sizes), so that a lost executor cannot make two evaluations
-    disagree.
+    disagree. Later steps read only the columns they need, and Spark knows the stored size when
+    it chooses how to join.
     """
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = new_location(df.sparkSession, "kept")
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
