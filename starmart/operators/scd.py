@@ -63,6 +63,11 @@ def first_versions(members: DataFrame, spec: VersionSpec, as_of: dt.date | str |
     )
 
 
+def changed_rows(changes: DataFrame, change_date: str = "change_date") -> DataFrame:
+    """Rows that record a change: staged rows dated ``OPEN_END``, or not dated, are unchanged."""
+    return changes.where(F.col(change_date) != F.lit(OPEN_END))
+
+
 def latest_copies(changes: DataFrame, identity: Sequence[str], change_id: str = "change_id") -> DataFrame:
     """One row per change identity: the copy with the largest ``change_id``."""
     others = [c for c in changes.columns if c not in identity]
@@ -112,7 +117,7 @@ def keyed_versions(
     """
     identity = [spec.natural_key, spec.change_date, spec.seq]
     distinct_changes = latest_copies(
-        changes.select(*identity, *spec.attributes, spec.change_id), identity, spec.change_id
+        changed_rows(changes, spec.change_date).select(*identity, *spec.attributes, spec.change_id), identity, spec.change_id
     )
     candidates = distinct_changes.select(
         spec.natural_key,
@@ -229,14 +234,15 @@ def apply_scd3(dim: DataFrame, changes: DataFrame, spec: PriorValueSpec, keep_st
     """Record each key's winning change: previous = the row's own value, present = the change's value.
 
     The winning change has the greatest (date, sequence, change_id); arrival order and copies do
-    not matter. Changes of keys missing from the dimension are ignored. When ``dim`` carries the
+    not matter. Changes of keys missing from the dimension, and rows without a change, are ignored. When ``dim`` carries the
     state columns of an earlier application, a change older than the recorded winner never
     overwrites it. The tracked column itself is never updated.
     """
     d_date, d_seq, d_id = spec.state
     order = F.struct(F.col(spec.change_date), F.col(spec.seq), F.col(spec.change_id))
     best = (
-        changes.join(dim.select(spec.natural_key), spec.natural_key, "left_semi")
+        changed_rows(changes, spec.change_date)
+        .join(dim.select(spec.natural_key), spec.natural_key, "left_semi")
         .groupBy(spec.natural_key)
         .agg(
             F.max_by(

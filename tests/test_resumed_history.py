@@ -65,6 +65,14 @@ def test_second_replacement_on_one_day_makes_a_version(spark):
     assert twice.where("product_id = 'p1' and current_flag = 'Y'").first().change_seq == 2
 
 
+def test_rows_marked_as_unchanged_make_no_version(spark):
+    dim = product_dim(spark)
+    feed = [change("p1", D(9999, 12, 31), 1, 5.0, 1), change("p1", None, 1, 6.0, 2), change("p1", D(2024, 2, 1), 1, 7.0, 3)]
+    result = apply_scd2(dim, frame(spark, "product_changes", feed), PRODUCT_VERSIONS)
+    assert result.count() == dim.count() + 1
+    assert result.where("product_id = 'p1' and current_flag = 'Y'").first().rowstartdate == D(2024, 2, 1)
+
+
 def test_profiles_show_stored_columns_and_staging_refuses_renamed_ones(spark, tmp_path):
     spark.range(3).selectExpr("id as code").write.parquet(str(tmp_path / "category_names.parquet"))
     stored = {"category_names": audits.stored_source(spark, str(tmp_path), "category_names")}
