@@ -4,26 +4,26 @@ A word pair seen r times in training gets its Good-Turing discounted share of it
 count. What the discounts free goes to the pairs not seen, in proportion to single-word
 probabilities, with a weight for each first word that makes its probabilities add up to one.
 
-Common words, at least SHARE of all, are few whatever the size of the corpus (1 / SHARE at most), so
-every task holds them. The many rare words never repeat enough to burden a task, and are joined.
+Texts are encoded in chunks. A chunk asks once for each of its words and word pairs, however often
+they occur in it, so a common word or pair burdens no task. The pairs of all chunks meet in buckets,
+where every pair is counted, and each chunk gets back the counts of its own pairs.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.tables import map_rows, read_table, store, text_bytes
+from starmart.operators.keys import assign_keys
 
+# Words of at least this share are few whatever the size of the corpus (1 / SHARE at most).
 SHARE = 1e-5
-PAIR_SHARE = 1e-6
 DISCOUNTED = 5
-CHUNK_BYTES = 16_000_000
+CHUNK_BYTES = 8_000_000
+BUCKET_TOKENS = 2_000_000
 # A word never holds a space, so this cannot be one.
 END = b" "
 
@@ -54,111 +54,157 @@ def discounts(times: dict[int, int]) -> np.ndarray:
     return factors
 
 
-@dataclass(frozen=True)
-class Model:
-    """The part of the model that every task holds.
+def _pack(values: np.ndarray) -> bytes:
+    """Whole numbers, compressed byte by byte of their places."""
+    data = np.ascontiguousarray(values, np.int64).view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(data).to_bytes(8) + pa.compress(data, "zstd", asbytes=True)
 
-    ``words`` numbers the common words; ``count`` and ``logp`` are their counts and log10
-    probabilities. ``pairs`` are keys of first and second word, sorted, with ``pair_logp``; ``back``
-    is log10 of a first word's back-off weight.
-    """
 
-    words: dict[bytes, int]
-    count: np.ndarray
-    logp: np.ndarray
-    pairs: np.ndarray
-    pair_logp: np.ndarray
-    back: np.ndarray
+def _unpack(data: bytes) -> np.ndarray:
+    size = int.from_bytes(data[:8])
+    planes = np.frombuffer(pa.decompress(data[8:], size, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, -1).T).view(np.int64).ravel()
 
 
-def _counts_of_counts(df: DataFrame) -> dict[int, int]:
-    return {r["n"]: r["count"] for r in df.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect()}
+def _lists(values: pa.Array | np.ndarray, starts: np.ndarray | list[int]) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), values if isinstance(values, pa.Array) else pa.array(values))
 
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """word and n, its number in all texts, ends included; counted within a task before they move."""
+def encode_chunks(docs: DataFrame) -> DataFrame:
+    """A row for every chunk of (doc_id, held_out, text): its texts as places in its own list of words.
+
+    ``n`` are the words' numbers in the chunk's training texts. The end is always the first word.
+    """
 
     def make(batch: pa.RecordBatch) -> list:
-        counts: Counter[bytes] = Counter()
-        for text in batch.column(0).to_pylist():
-            counts.update(tokens(text))
-        return [pa.array(counts.keys(), pa.binary()), list(counts.values())]
+        places, ids, sizes = {END: 0}, [], []
+        for text in batch.column(2).to_pylist():
+            words = tokens(text)
+            sizes.append(len(words))
+            ids.append(np.fromiter((places.setdefault(w, len(places)) for w in words), np.int64, len(words)))
+        every = np.concatenate(ids)
+        training = np.repeat(~batch.column(1).to_numpy(zero_copy_only=False).astype(bool), sizes)
+        n = np.bincount(every[training], minlength=len(places))
+        whole = [0, batch.num_rows]
+        lists = [_lists(batch.column(0), whole), _lists(batch.column(1), whole), _lists(np.array(sizes), whole)]
+        return [*lists, [_pack(every)], _lists(pa.array(places, pa.binary()), [0, len(places)]), _lists(n, [0, len(n)])]
 
-    partial = map_rows(docs.select("text"), make, "word binary, n bigint", CHUNK_BYTES)
-    return partial.groupBy("word").agg(F.sum("n").alias("n"))
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    schema = f"doc_id array<{kind}>, held_out array<boolean>, size array<bigint>, ids binary, word array<binary>, n array<bigint>"
+    return map_rows(docs, make, schema, CHUNK_BYTES).withColumn("chunk", F.monotonically_increasing_id())
 
 
-def _ids(words: dict[bytes, int], text: list[bytes]) -> np.ndarray:
-    return np.fromiter((words.get(w, -1) for w in text), np.int64, len(text))
+def _pairs(ids: np.ndarray, numbers: np.ndarray, distinct: int, buckets: int) -> tuple[np.ndarray, ...]:
+    """A chunk's distinct pairs of known words by bucket, where each first occurs, and every token's pair or -1.
 
+    An end also stands before each text's first word.
+    """
+    before = np.r_[0, ids[:-1]]
+    known = np.flatnonzero((numbers[before] > 0) & (numbers[ids] > 0))
+    pairs, at, which = np.unique(
+        numbers[before[known]] * (distinct + 1) + numbers[ids[known]], return_index=True, return_inverse=True
+    )
+    bucket = (pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).astype(np.int64) % buckets
+    order = np.argsort(bucket, kind="stable")
+    place = np.empty_like(order)
+    place[order] = np.arange(len(order))
+    of = np.full(len(ids), -1)
+    of[known] = place[which]
+    return pairs[order], bucket[order], known[at[order]], of
 
-def count_pairs(docs: DataFrame, words: dict[bytes, int]) -> DataFrame:
-    """pair and n for neighbouring common words; an end also stands before each text's first word."""
-    shared = docs.sparkSession.sparkContext.broadcast(words)
 
-    def make(batch: pa.RecordBatch) -> list:
-        texts = [tokens(t) for t in batch.column(0).to_pylist()]
-        ids = _ids(shared.value, [END] + [w for t in texts for w in t])
-        known = (ids[:-1] >= 0) & (ids[1:] >= 0)
-        pairs, n = np.unique(ids[:-1][known] << 32 | ids[1:][known], return_counts=True)
-        return [pairs, n]
+def count_pairs(chunks: DataFrame, distinct: int, buckets: int) -> DataFrame:
+    """chunk, bucket and, packed in the order of _pairs, twice each pair's number in all training texts.
 
-    partial = map_rows(docs.select("text"), make, "pair bigint, n bigint", CHUNK_BYTES)
-    return partial.groupBy("pair").agg(F.sum("n").alias("n"))
+    One is added in one of the chunks that have the pair, so that sums over distinct pairs can be
+    taken there. ``times[r]``, on one row of a bucket, is how many pairs were seen r times.
+    """
 
+    def ask(batch: pa.RecordBatch) -> list:
+        row = batch.to_pylist()[0]
+        pairs, bucket, _, of = _pairs(_unpack(row["ids"]), np.array(row["number"]), distinct, buckets)
+        training = ~np.repeat(np.array(row["held_out"], bool), row["size"])
+        n = np.bincount(of[training & (of >= 0)], minlength=len(pairs))
+        cuts = np.flatnonzero(np.diff(bucket, prepend=-1))
+        parts = [slice(a, b) for a, b in zip(cuts, [*cuts[1:], len(pairs)])]
+        asked = [pa.array([_pack(np.diff(pairs[p], prepend=0)) for p in parts], pa.binary())]
+        return [bucket[cuts], np.full(len(cuts), row["chunk"]), *asked, pa.array([_pack(n[p]) for p in parts], pa.binary())]
+
+    def count(table: pa.Table) -> pa.Table:
+        pairs = [np.cumsum(_unpack(x)) for x in table["pairs"].to_pylist()]
+        n = np.concatenate([_unpack(x) for x in table["n"].to_pylist()])
+        _, first, which = np.unique(np.concatenate(pairs), return_index=True, return_inverse=True)
+        total = np.bincount(which, n).astype(np.int64)
+        seen = 2 * total[which]
+        seen[first] += total > 0
+        times = np.bincount(np.minimum(total, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[: DISCOUNTED + 2].tolist()
+        parts = np.split(seen, np.cumsum([len(p) for p in pairs])[:-1])
+        return pa.table(
+            {
+                "chunk": table["chunk"],
+                "bucket": table["bucket"],
+                "seen": pa.array(map(_pack, parts), pa.binary()),
+                "times": pa.array([times] + [[]] * (len(parts) - 1), pa.list_(pa.int64())),
+            }
+        )
+
+    # A limit of one byte gives each chunk a batch of its own.
+    asked = map_rows(
+        chunks.select("chunk", "held_out", "size", "number", "ids"), ask, "bucket bigint, chunk bigint, pairs binary, n binary", 1
+    )
+    return asked.groupBy("bucket").applyInArrow(count, "chunk bigint, bucket bigint, seen binary, times array<bigint>")
 
-def word_probability(n: Column, total: int, distinct: int, factors: np.ndarray, unseen: float) -> Column:
-    """Probability of a word by its count: discounted if rare; unseen words share ``unseen`` by as many as were seen."""
-    factor = F.get(F.array(*map(F.lit, factors.tolist())), F.least(n, F.lit(DISCOUNTED + 1)).cast("int"))
-    return F.when(n > 0, F.coalesce(factor, F.lit(1.0)) * n / max(total, 1)).otherwise(unseen / max(distinct, 1))
 
+def score_chunks(
+    chunks: DataFrame, total: int, extra: int, distinct: int, buckets: int, word_factors: np.ndarray, unseen: float, pair_factors: np.ndarray
+) -> DataFrame:
+    """A row for every text, whose ``part`` lacks the back-off weights of the first words in ``open``.
 
-def train(docs: DataFrame) -> tuple[Model, DataFrame, dict[str, float]]:
-    """The shared model, the table of rare words (word, n, logp) and the totals of the training texts."""
-    vocabulary = store(count_words(docs), "words")
-    total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    times = _counts_of_counts(vocabulary)
-    factors = discounts(times)
-    freed = sum(r * n * (1 - factors[r]) for r, n in times.items() if r <= DISCOUNTED)
-    unseen = freed / total if freed else 1 / (total + 1)
-    # Where no discount frees anything, one more token makes room for unseen words.
-    logp = F.log10(word_probability(F.col("n"), total + (not freed), distinct, factors, unseen))
-    table = vocabulary.withColumn("logp", logp)
-    common = table.where(F.col("n") >= SHARE * total).orderBy("word").collect()
-    words = {bytes(r["word"]): i for i, r in enumerate(common)}
-    count, word_logp = np.array([r["n"] for r in common], float), np.array([r["logp"] for r in common], float)
-    seen = store(count_pairs(docs, words), "pairs")
-    pair_factors = discounts(_counts_of_counts(seen))
-    kept = seen.where(F.col("n") >= PAIR_SHARE * total).orderBy("pair").collect()
-    pairs, n = np.array([r["pair"] for r in kept], np.int64), np.array([r["n"] for r in kept], np.int64)
-    first, second = pairs >> 32, pairs & 0xFFFFFFFF
-    # A pair seen as often as its first word would leave nothing to the others; it is discounted once.
-    p = np.r_[pair_factors, 1.0][np.minimum(n, DISCOUNTED + 1)] * n / (count[first] + 0.5)
-    size = len(common)
-    left = 1 - np.bincount(first, p, size)
-    others = np.maximum(1 - np.bincount(first, 10 ** word_logp[second], size), 1e-12)
-    model = Model(words, count, word_logp, pairs, np.log10(p), np.log10(np.maximum(left, 1e-12) / others))
-    totals = {"total": total, "distinct": distinct, "unseen": float(np.log10(unseen / max(distinct, 1)))}
-    return model, table.where(F.col("n") < SHARE * total), totals
-
-
-def score_common(model: Model, text: bytes) -> tuple[int, int, float, float, list[bytes], list[int]]:
-    """Tokens, known tokens, base and model score of what the shared model covers; the rare words and their numbers.
-
-    For a rare word the model score lacks its single-word probability, the base score its count.
+    The first text of a chunk also has, for distinct pairs by first word, the sums of their
+    discounted counts (``taken``) and of their second words' probabilities (``others``). ``extra``
+    tokens make room for unseen words where no discount does.
     """
-    words = tokens(text)
-    ids = _ids(model.words, words)
-    before = np.r_[model.words.get(END, -1), ids[:-1]]
-    common = ids >= 0
-    key = np.where(common & (before >= 0), before << 32 | ids, -1)
-    at = np.minimum(np.searchsorted(model.pairs, key), max(len(model.pairs) - 1, 0))
-    stored = model.pairs[at] == key if len(model.pairs) else np.zeros(len(ids), bool)
-    score = model.pair_logp[at[stored]].sum() + model.back[before[~stored & (before >= 0)]].sum()
-    score += model.logp[ids[common & ~stored]].sum()
-    rare = Counter(words[i] for i in np.flatnonzero(~common))
-    base = np.log10(model.count[ids[common]] + 1).sum()
-    return len(words), int(common.sum()), float(base), float(score), list(rare), list(rare.values())
+    room = np.log10(total + distinct + 1.0)
+
+    def make(batch: pa.RecordBatch) -> list:
+        row = batch.drop_columns(["doc_id"]).to_pylist()[0]
+        ids, sizes, numbers, n = _unpack(row["ids"]), np.array(row["size"]), np.array(row["number"]), np.array(row["total"])
+        _, _, at, of = _pairs(ids, numbers, distinct, buckets)
+        seen = np.concatenate([np.zeros(0, np.int64), *(_unpack(x["seen"]) for x in row["found"] or [])])
+        share = word_probability(n, total + extra, distinct, word_factors, unseen)
+        before, count = np.r_[0, ids[:-1]], seen >> 1
+        worth = np.r_[pair_factors, 1.0][np.minimum(count, DISCOUNTED + 1)] * count
+        got = np.r_[worth, 0.0][of]
+        # A pair seen as often as its first word would leave nothing to the others; half a count is left to them.
+        part = np.log10(np.where(got > 0, got / (n[before] + 0.5), share[ids]))
+        starts = np.r_[0, np.cumsum(sizes)[:-1]]
+        known, base, part = (np.add.reduceat(x, starts) for x in ((n[ids] > 0).astype(np.int64), np.log10(n[ids] + 1.0), part))
+        back = np.flatnonzero((got == 0) & (n[before] > 0))
+        text = np.repeat(np.arange(len(sizes)), sizes)[back]
+        asked, times = np.unique(text * len(n) + before[back], return_counts=True)
+        cuts = np.searchsorted(asked, np.arange(len(sizes) + 1) * len(n))
+        mine = np.flatnonzero(seen & 1)
+        first, second = before[at[mine]], ids[at[mine]]
+        # Counts of nothing are whole numbers, even with weights.
+        taken, others = (np.bincount(first, x, len(n)).astype(float) for x in (worth[mine], share[second]))
+        have = np.flatnonzero(taken)
+        once = np.r_[0, np.full(len(sizes), len(have))]
+        lists = [_lists(numbers[asked % len(n)], cuts), _lists(times, cuts), *(_lists(x[have], once) for x in (numbers, taken, others))]
+        return [batch.column("doc_id")[0].values, row["held_out"], sizes, known, base - sizes * room, part, *lists]
+
+    kind = chunks.schema["doc_id"].dataType.elementType.simpleString()
+    schema = (
+        f"doc_id {kind}, held_out boolean, n_tokens bigint, n_known bigint, base_score double, part double, "
+        "open array<bigint>, times array<bigint>, first array<bigint>, taken array<double>, others array<double>"
+    )
+    columns = chunks.select("doc_id", "held_out", "size", "number", "total", "found", "ids")
+    return map_rows(columns, make, schema, 1).withColumn("row", F.monotonically_increasing_id())
+
+
+def word_probability(n: np.ndarray, total: int, distinct: int, factors: np.ndarray, unseen: float) -> np.ndarray:
+    """Probability of words by their counts: discounted if rare; unseen words share ``unseen`` by as many as were seen."""
+    seen = np.r_[factors, 1.0][np.minimum(n, DISCOUNTED + 1)] * n / max(total, 1)
+    return np.where(n > 0, seen, unseen / max(distinct, 1))
 
 
 def score_texts(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -171,38 +217,47 @@ def score_texts(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(7)) == 2, F.lit(False))
     docs = docs.select("doc_id", held_out.alias("held_out"), text_bytes(text).alias("text"))
-    model, rare_words, totals = train(docs.where("not held_out"))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def make(batch: pa.RecordBatch) -> list:
-        scores = list(zip(*(score_common(shared.value, t) for t in batch.column(2).to_pylist())))
-        return [batch.column(0), batch.column(1), *map(list, scores[:4]), pa.array(scores[4], pa.list_(pa.binary())), list(scores[5])]
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = (
-        f"doc_id {kind}, held_out boolean, n_tokens bigint, common bigint, base double, part double, "
-        "rare array<binary>, times array<bigint>"
-    )
-    scored = map_rows(docs, make, schema, CHUNK_BYTES).withColumn("row", F.monotonically_increasing_id())
+    chunks = store(encode_chunks(docs), "chunks")
+    listed = chunks.select("chunk", F.posexplode(F.arrays_zip("word", "n")).alias("at", "w")).select("chunk", "at", "w.*")
+    counts = listed.groupBy("word").agg(F.sum("n").alias("total")).where("total > 0")
+    words = store(assign_keys(counts, ["word"], "number"), "words")
+    total, distinct = words.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count("*")).first()
+    seldom = words.where(F.col("total") <= DISCOUNTED + 1).groupBy("total").count().collect()
+    times = {r["total"]: r["count"] for r in seldom}
+    factors = discounts(times)
+    freed = sum(r * n * (1 - factors[r]) for r, n in times.items() if r <= DISCOUNTED)
+    unseen = float(freed / total if freed else 1 / (total + 1))
+
+    answer = F.struct("at", F.coalesce("number", F.lit(0)).alias("number"), F.coalesce("total", F.lit(0)).alias("total"))
+    answers = listed.join(words, "word", "left").groupBy("chunk").agg(F.sort_array(F.collect_list(answer)).alias("a"))
+    answers = store(answers.select("chunk", "a.number", "a.total"), "chunk-words")
+    numbered = chunks.drop("word", "n").join(answers, "chunk")
+    buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // BUCKET_TOKENS + 1)
+    pairs = store(count_pairs(numbered, distinct, buckets), "pairs")
+    sums = pairs.agg(*(F.sum(F.get("times", F.lit(r))) for r in range(DISCOUNTED + 2))).first()
+    pair_factors = discounts({r: n or 0 for r, n in enumerate(sums)})
+    found = pairs.groupBy("chunk").agg(F.sort_array(F.collect_list(F.struct("bucket", "seen"))).alias("found"))
+    scored = score_chunks(numbered.join(found, "chunk", "left"), total, int(not freed), distinct, buckets, factors, unseen, pair_factors)
     scored = store(scored, "scored")
-    asked = scored.select("row", F.explode(F.arrays_zip("rare", "times")).alias("w")).select("row", "w.rare", "w.times")
-    found = asked.join(rare_words, asked["rare"] == rare_words["word"], "left").select(
-        "row", "times", F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("logp", F.lit(totals["unseen"])).alias("logp")
-    )
-    sums = found.groupBy("row").agg(
-        F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("known"),
-        F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("rare_base"),
-        F.sum(F.col("times") * F.col("logp")).alias("rare_part"),
-    )
-    room = float(np.log10(totals["total"] + 1.0 * (totals["distinct"] + 1)))
-    return scored.join(sums, "row", "left").select(
+
+    firsts = scored.select(F.explode(F.arrays_zip("first", "taken", "others")).alias("f")).select("f.*")
+    firsts = firsts.groupBy("first").agg(F.sum("taken").alias("taken"), F.sum("others").alias("others"))
+    left = [F.greatest(1 - x, F.lit(1e-12)) for x in (F.col("taken") / (F.col("total") + 0.5), F.col("others"))]
+    weights = firsts.join(words, F.col("first") == F.col("number")).select("first", "total", F.log10(left[0] / left[1]).alias("back"))
+    weights = store(weights, "back-off")
+    asked = scored.select("row", F.explode(F.arrays_zip("open", "times")).alias("o")).select("row", F.col("o.open").alias("first"), "o.times")
+    # Common first words, which many texts ask for, are held by every task; the others are joined.
+    common = F.col("total") >= SHARE * total
+    backs = asked.join(F.broadcast(weights.where(common)), "first").unionByName(asked.join(weights.where(~common), "first"))
+    backs = backs.groupBy("row").agg(F.sum(F.col("times") * F.col("back")).alias("back"))
+    return scored.join(backs, "row", "left").select(
         "doc_id",
         "held_out",
         "n_tokens",
-        (F.col("common") + F.coalesce("known", F.lit(0))).alias("n_known"),
-        F.lit(totals["total"]).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("rare_base", F.lit(0.0)) - F.col("n_tokens") * room).alias("base_score"),
-        (F.col("part") + F.coalesce("rare_part", F.lit(0.0))).alias("score"),
+        "n_known",
+        F.lit(total).cast("long").alias("train_tokens"),
+        "base_score",
+        (F.col("part") + F.coalesce("back", F.lit(0.0))).alias("score"),
     )
 
 
