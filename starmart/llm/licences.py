@@ -25,8 +25,18 @@ SPELLINGS = {
     "copyright owner": "copyright holder",
     "v2": "version 2",
     "v3": "version 3",
+    "https": "http",
 }
-COPYRIGHT_LINE = r"(?im)^[ \t#*/;-]*+(?:copyright|©|\(c\)|all rights reserved\W*$).*$"
+# Words that follow "copyright" where a sentence of a licence is broken into lines, not a holder's name.
+NO_HOLDER = (
+    "notices?|holders?|owners?|ownership|licen[sc]es?|laws?|and|or|on|in|for|to|is|are|if|permission|disclaimer|statement|"
+    "treaty|treaties|interest|doctrines|including|resulting|line|also|the software"
+)
+# "(c)" also marks the third item of a list; before a holder stands a year or a capital letter.
+COPYRIGHT_LINE = (
+    r"(?im)^[ \t#*/;-]*+(?:copyright\b(?![ \t]*+(?:$|[-.;\"')]|,[ \t]*+\D|(?:" + NO_HOLDER + r")\b))"
+    r"|\(c\)(?=[ \t]*+(?:\d|copyright\b|(?!you\b)(?-i:\p{Lu})))|©|all rights reserved\W*$).*$"
+)
 
 
 def canonical(text: Column) -> Column:
