@@ -2,8 +2,9 @@
 
 Each source gets a target number of words. A document's whole copies are certain; the rest of the
 target is filled by one more copy of some documents. Those are ranked by their random odds divided
-by the odds of their inclusion, and taken in that order until the source's words are reached. The
-cut is found from sums over narrow score ranges, so no task has to rank a whole source.
+by the odds of their inclusion, and taken in that order; one that is longer than what the source
+still needs is passed over. The places where this happens are found from sums over narrow score
+ranges, so no task has to rank a whole source.
 """
 
 from __future__ import annotations
@@ -54,51 +55,91 @@ def source_targets(sized: DataFrame) -> DataFrame:
     return sources.withColumn("target", F.least(most.cast("double"), F.lit(float(level)) * F.col("weight")))
 
 
-def _score(cut: Column) -> Column:
+def _score(luck: Column) -> Column:
     """Log of a row's random odds over its odds of one more copy; lower scores are taken first.
 
     The chance of a copy is that of a document hit by at least one of the words that are drawn, so
-    longer documents come earlier and the cut falls between short ones, near the target.
+    longer documents come earlier and short ones fill what is left of the target.
     """
     hits = -F.log1p(-F.col("part")) * F.col("__size") * F.col("rows") / F.greatest("source_size", F.lit(1))
     odds = F.when(hits > 40, hits).otherwise(F.ln(F.expm1(hits)))
-    return F.ln(cut / (1 - cut)) - odds
+    return F.ln(luck / (1 - luck)) - odds
 
 
 def copy_plan(sized: DataFrame) -> DataFrame:
-    """For every source: target, whole copies of each document and the score up to which one more is taken."""
+    """For every source: target, whole copies of each document and which documents are taken once more.
+
+    Those have, for one of ``steps``, a score after ``after`` and up to ``upto`` and at most ``most``
+    words, or the score ``last``.
+    """
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.greatest("source_size", F.lit(1))).otherwise(0.0)
     plan = store(
         source_targets(sized)
         .withColumn("whole", F.floor(ratio))
         .withColumn("part", ratio - F.col("whole"))
-        .withColumn("need", F.col("part") * F.col("source_size")),
+        .withColumn("need", F.col("part") * F.col("source_size"))
+        .withColumn("after", F.lit(float("-inf")))
+        .withColumn("steps", F.expr("cast(array() as array<struct<after: double, upto: double, most: double>>)"))
+        .withColumn("last", F.lit(None).cast("double")),
         "copy-plan",
     )
-    scored = (
-        _with_plan(sized, plan)
-        .withColumn("score", _score(F.col("__luck")))
-        .where("score is not null")
-        .select("source", "need", "score", "__size", F.floor(F.col("score") * RANGES_PER_UNIT).alias("range"))
-    )
-    ranges = scored.groupBy("source", "need", "range").agg(F.sum("__size").alias("words"))
+    scored = _with_plan(sized.where("__size > 0"), plan).withColumn("score", _score(F.col("__luck")))
+    scored = store(scored.where("score is not null").select("source", "score", "__size"), "scores")
+    while not plan.where("need >= 1 and after is not null").isEmpty():
+        plan = store(_fill(scored, plan), "copy-plan")
+    # What is left is less than any document that was passed over; one more may still come closer to the target.
+    rest = _with_plan(scored, plan).where(~_taken()).groupBy("source", "need", "score").agg(F.sum("__size").alias("words"))
+    closer = rest.where("words < 2 * need").groupBy("source").agg(F.min("score").alias("one"))
+    return store(_by_source(plan, closer).withColumn("last", F.col("one")).drop("one"), "copy-plan")
+
+
+def _fill(scored: DataFrame, plan: DataFrame) -> DataFrame:
+    """``plan`` with one more step: documents that fit are taken in order, up to the first that no longer does."""
+    fits = _with_plan(scored, plan).where("need >= 1 and score > after and __size <= need")
+    fits = fits.select("source", "need", "score", "__size", F.floor(F.col("score") * RANGES_PER_UNIT).alias("range"))
+    ranges = fits.groupBy("source", "need", "range").agg(F.sum("__size").alias("words"))
     before = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    last = (
+    end = (
         ranges.withColumn("before", F.coalesce(F.sum("words").over(before), F.lit(0)))
-        .where("before < need")
+        .where("before <= need")
         .groupBy("source")
-        .agg(F.max("range").alias("last"), F.max("before").alias("before"))
+        .agg(F.max("range").alias("end"), F.max("before").alias("before"))
+        .withColumnRenamed("source", "__source")
     )
-    last = last.withColumnRenamed("source", "__source")
-    near = scored.join(last, F.col("source").eqNullSafe(F.col("__source")) & (F.col("range") == F.col("last")))
-    near = near.groupBy("source", "need", "before", "score").agg(F.sum("__size").alias("words"))
+    near = fits.join(end, F.col("source").eqNullSafe(F.col("__source")) & (F.col("range") == F.col("end")))
+    near = near.groupBy("source", "need", "end", "before", "score").agg(F.sum("__size").alias("words"))
     upto = Window.partitionBy("source").orderBy("score").rowsBetween(Window.unboundedPreceding, 0)
-    taken = near.where("words > 0").withColumn("total", F.col("before") + F.sum("words").over(upto))
-    cuts = taken.where("total - words / 2 <= need").groupBy("source").agg(F.max("score").alias("exact"))
-    cuts = last.join(cuts, F.col("source").eqNullSafe(F.col("__source")), "left").select(
-        "__source", F.coalesce("exact", F.col("last") / RANGES_PER_UNIT - 1e-9).alias("cut")
+    total = F.col("before") + F.sum("words").over(upto)
+    found = near.withColumn("total", total).groupBy("source", "end", "before").agg(
+        F.max(F.when(F.col("total") <= F.col("need"), F.col("score"))).alias("exact"),
+        F.max(F.when(F.col("total") <= F.col("need"), F.col("total"))).alias("filled"),
+        F.min(F.when(F.col("total") > F.col("need"), F.col("score"))).alias("refused"),
+    )
+    found = found.select(
+        "source",
+        F.coalesce("exact", F.col("end") / RANGES_PER_UNIT - 1e-9).alias("upto"),
+        F.coalesce("filled", "before").alias("filled"),
+        "refused",
     )
-    return store(plan.join(cuts, F.col("source").eqNullSafe(F.col("__source")), "left").drop("__source"), "copy-plan")
+    step = F.struct("after", "upto", F.col("need").alias("most"))
+    return _by_source(plan, found).select(
+        *(c for c in plan.columns if c not in ("need", "after", "steps")),
+        (F.col("need") - F.coalesce("filled", F.lit(0))).alias("need"),
+        F.col("refused").alias("after"),
+        F.when(F.col("upto").isNull(), F.col("steps")).otherwise(F.array_append("steps", step)).alias("steps"),
+    )
+
+
+def _taken() -> Column:
+    """Whether a row with its source's plan and its score is taken once more."""
+    score, size = F.col("score"), F.col("__size")
+    in_step = F.exists("steps", lambda s: (score > s["after"]) & (score <= s["upto"]) & (size <= s["most"]))
+    return F.coalesce(in_step | F.coalesce(score == F.col("last"), F.lit(False)), F.lit(False))
+
+
+def _by_source(plan: DataFrame, found: DataFrame) -> DataFrame:
+    found = found.withColumnRenamed("source", "__source")
+    return plan.join(found, F.col("source").eqNullSafe(F.col("__source")), "left").drop("__source")
 
 
 def _with_plan(sized: DataFrame, plan: DataFrame) -> DataFrame:
@@ -108,8 +149,8 @@ def _with_plan(sized: DataFrame, plan: DataFrame) -> DataFrame:
 
 def with_copies(sized: DataFrame, plan: DataFrame) -> DataFrame:
     """Add source_size, target and copies, the number of times that the mix takes a row."""
-    extra = F.coalesce((_score(F.col("__luck")) <= F.col("cut")).cast("long"), F.lit(0))
-    return _with_plan(sized, plan).withColumn("copies", F.col("whole") + extra)
+    scored = _with_plan(sized, plan).withColumn("score", _score(F.col("__luck")))
+    return scored.withColumn("copies", F.col("whole") + _taken().cast("long"))
 
 
 def mix_report(spark: SparkSession, root: str) -> DataFrame:
