@@ -2,13 +2,16 @@
 
 The field tags each word as the begin of a secret (B), inside one (I) or outside (O), from the
 shapes of the word and its neighbours and from what kind of file the text is. It is trained on
-words that the patterns mark in a bounded sample, and finds secrets that have other names.
+words that the patterns mark in a bounded sample and on made-up secrets of several words, such as
+key blocks, and finds secrets that have other names.
 """
 
 from __future__ import annotations
 
 import hashlib
+import random
 import re
+import string
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +22,7 @@ from pyspark.sql import functions as F
 from starmart.llm.tables import map_rows, read_table, text_bytes
 
 SAMPLE_TEXTS = 400
+MADE_UP = 400
 KINDS = ("assign", "access", "hex", "tagged")
 NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ASSIGN = re.compile(
@@ -30,6 +34,9 @@ MASK = "[secret]"
 
 WORDS = re.compile(r"\S+")
 VALUE = re.compile(r"[A-Za-z0-9+/_.=~-]+")
+# What stands before a value in its word, and the value up to its quotes or closing punctuation.
+BEFORE = re.compile(r"""(?:["']?[A-Za-z_][\w.-]*["']?[:=]++(?=.))?["'`(\[{<]*""")
+REST = re.compile(r"""[^\s"'`,;)\]}>]+""")
 NAME = re.compile(r"pass|pwd|secret|token|key|auth|cred|bearer", re.IGNORECASE)
 OUTSIDE, BEGIN, INSIDE = range(3)
 OFFSETS = (-2, -1, 0, 1)
@@ -50,7 +57,7 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def _shape(word: str) -> int:
-    """A word's shape as a number: length, share of digits, case, alphabet, name of a secret, assignment."""
+    """A word's shape as a number: length, share of digits, case, alphabet, name of a secret, assignment, border of a block."""
     core = word.strip("\"'`,;:()[]{}<>=")
     n = len(core)
     digits = sum(map(str.isdigit, core))
@@ -59,7 +66,8 @@ def _shape(word: str) -> int:
     mixed = core != core.lower() and core[1:] != core[1:].lower() and core != core.upper()
     plain = bool(core) and core.isascii() and VALUE.fullmatch(core) is not None
     sets = word[-1] in "=:" or "=" in word
-    return size | share << 2 | mixed << 4 | plain << 5 | (NAME.search(word) is not None) << 6 | sets << 7
+    border = "-----" in word
+    return size | share << 2 | mixed << 4 | plain << 5 | (NAME.search(word) is not None) << 6 | sets << 7 | border << 8
 
 
 class _Shapes(dict):
@@ -74,12 +82,12 @@ class _Shapes(dict):
 
 def _attributes() -> np.ndarray:
     """For every shape the features that carry weights; all zero beyond the ends of a text."""
-    shape = np.arange(256)
+    shape = np.arange(PAD)
     size, share = shape & 3, shape >> 2 & 3
-    flags = [shape >> bit & 1 for bit in (4, 5, 6, 7)]
+    flags = [shape >> bit & 1 for bit in (4, 5, 6, 7, 8)]
     columns = [size == k for k in range(4)] + [share == k for k in range(4)] + flags
     columns += [(size == a) & (share == b) & (flags[1] == 1) for a in range(4) for b in range(4)]
-    return np.vstack([np.stack(columns, 1).astype(float), np.zeros((PAD + 1 - 256, len(columns)))])
+    return np.vstack([np.stack(columns, 1).astype(float), np.zeros((1, len(columns)))])
 
 
 def _file_kind(ids: np.ndarray) -> int:
@@ -171,30 +179,41 @@ def decode(tagger: Tagger, ids: np.ndarray) -> np.ndarray:
 
 
 def _tagged_spans(text: str, tags: np.ndarray, found: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
-    """Spans of tagged words, cut to the value itself, where no pattern has matched."""
-    spans: list[list[int]] = []
-    for word, tag in zip(WORDS.finditer(text), tags):
+    """The parts of tagged values that no pattern has matched, and what follows a matched assignment in its value."""
+    spans = [[end, rest.end()] for _, kind, end in found if kind == 0 and (rest := REST.match(text, end))]
+    last = None
+    for word, tag in zip(WORDS.finditer(text), tags) if tags.any() else ():
         if tag == OUTSIDE:
             continue
-        value = max(VALUE.finditer(word[0]), key=lambda m: len(m[0]), default=None)
+        value = REST.match(text, BEFORE.match(text, word.start(), word.end()).end(), word.end())
         if value is None:
             continue
-        start, end = word.start() + value.start(), word.start() + value.end()
-        if tag == INSIDE and spans:
-            spans[-1][1] = end
+        if tag == INSIDE and last:
+            last[1] = value.end()
         else:
-            spans.append([start, end])
-    return [(a, 3, b) for a, b in spans if not any(a < end and start < b for start, _, end in found)]
+            last = [value.start(), value.end()]
+            spans.append(last)
+    parts, at = [], 0
+    covered = sorted((start, end) for start, _, end in found)
+    for start, stop in sorted(spans):
+        at = max(at, start)
+        for a, b in covered:
+            if a < stop and b > at:
+                parts.append((at, a))
+                at = max(at, b)
+        parts.append((at, stop))
+        at = max(at, stop)
+    return [(a, 3, b) for a, b in parts if any(map(str.isalnum, text[a:b]))]
 
 
 def find_spans(text: str, tagger: Tagger | None, shapes: dict[str, int]) -> list[tuple[int, int, int]]:
     """All spans (start, kind, end) of a text by start, then kind."""
-    spans = base_spans(text)
-    if tagger is None:
-        return spans
-    words = text.split()
-    tags = decode(tagger, np.fromiter(map(shapes.__getitem__, words), np.int64, len(words)))
-    return sorted(spans + _tagged_spans(text, tags, spans)) if tags.any() else spans
+    spans, tags = base_spans(text), np.zeros(0, np.int8)
+    if tagger is not None:
+        # The same words as in WORDS.
+        words = text.split()
+        tags = decode(tagger, np.fromiter(map(shapes.__getitem__, words), np.int64, len(words)))
+    return sorted(spans + _tagged_spans(text, tags, spans)) if spans or tags.any() else spans
 
 
 def _windows(text: str) -> tuple[list[int], list[int]]:
@@ -216,8 +235,32 @@ def _windows(text: str) -> tuple[list[int], list[int]]:
     return ids[first : first + WINDOW], tags[first : first + WINDOW]
 
 
+def _made_up(around: list[list[int]]) -> list[tuple[int, list[int], list[int]]]:
+    """File kinds, shapes and tags of made-up key blocks and wrapped tokens, set between words of real texts."""
+    draw, windows = random.Random(0), []
+
+    def line(length: int) -> str:
+        return "".join(draw.choices(string.ascii_letters + string.digits + "+/", k=length))
+
+    for i in range(MADE_UP):
+        width = draw.choice((64, 70, 76)) if i % 2 else draw.randint(24, 80)
+        value = [line(width) for _ in range(draw.randint(1, 6 if i % 2 else 3))]
+        value.append(line(draw.randint(4, width)) + draw.choice(("", "=", "==")))
+        if i % 2:
+            name = draw.choice(("RSA PRIVATE KEY", "EC PRIVATE KEY", "PRIVATE KEY", "OPENSSH PRIVATE KEY"))
+            head, tail = f"-----BEGIN {name}-----".split(), f"-----END {name}-----".split()
+        else:
+            head, tail = draw.choice(("token =", "Authorization: Bearer", "secret:", "auth_key =")).split(), []
+        words = draw.choice(around)
+        lead = draw.randint(0, 4)
+        ids = [*words[:lead], *map(_shape, [*head, *value, *tail]), *words[lead:]]
+        tags = [OUTSIDE] * (lead + len(head)) + [BEGIN] + [INSIDE] * (len(value) - 1) + [OUTSIDE] * WINDOW
+        windows.append((i // 2 % 2, ids[:WINDOW], tags[:WINDOW]))
+    return windows
+
+
 def fit_tagger(docs: DataFrame, text: str = "text", sample: int = SAMPLE_TEXTS) -> Tagger | None:
-    """A tagger trained on ``sample`` texts with and as many without a pattern match; None without matches.
+    """A tagger trained on ``sample`` texts with and as many without a pattern match; None without longer texts.
 
     The first rows of the table are taken, and of each the words around one place, so that at most
     ``2 * sample`` short windows reach the driver.
@@ -233,9 +276,11 @@ def fit_tagger(docs: DataFrame, text: str = "text", sample: int = SAMPLE_TEXTS)
     for part in (docs.where(hint), docs.where(~hint)):
         rows = part.select(text_bytes(text)).limit(sample)
         windows += map_rows(rows, make, "kind bigint, ids array<bigint>, tags array<bigint>").collect()
-    windows = [w for w in windows if len(w.ids) == WINDOW]
-    if not any(t for w in windows for t in w.tags):
+    windows = [tuple(w) for w in windows if len(w.ids) == WINDOW]
+    around = [ids for _, ids, tags in windows if not any(tags)] or [ids for _, ids, _ in windows]
+    if not around:
         return None
+    windows += _made_up(around)
     return train(*(np.array([w[i] for w in windows]) for i in (1, 0, 2)))
 
 
@@ -278,7 +323,8 @@ def mask_secrets(docs: DataFrame) -> DataFrame:
         parts, at = [], 0
         for start, _, end in find_spans(text, tagger, shapes):
             if end > at:
-                parts += [text[at:start], MASK] if start >= at else []
+                # Parts of one secret that touch get one mark.
+                parts += [text[at:start], MASK] if start > at or not parts else []
                 at = end
         return "".join([*parts, text[at:]])
 
