@@ -3,13 +3,15 @@
 Every row is hashed to a leaf. The leaves of a source, in order, are hashed in runs of sixteen until
 one node is left, and the sources' last nodes are hashed the same way to the root of the corpus. The
 built levels are stored as node rows linked to their parents. A recursive query climbs from the
-leaves to the root: at each level it appends the siblings and folds in the hash of the row as it is
-found now. Leaves of one run share all nodes above them, so they climb as one row, each with a hash
+leaves to the root: each level appends a row with the siblings there, and folds in the hash of the
+document as it is found now. Leaves of one run share all nodes above them, so they climb as one row, each with a hash
 of its own.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,37 +27,47 @@ ROW_LIMIT = "spark.sql.cteRecursionRowLimit"
 
 CLIMB = """
 WITH RECURSIVE climb AS (
-  SELECT tree, number, level, parent_tree, parent_number, position, hash AS subroot, hash, folds, '' AS siblings
+  SELECT tree, number, level, parent_tree, parent_number, position, hash, folds, CAST(array() AS array<binary>) AS siblings
   FROM {runs}
   UNION ALL
-  SELECT c.tree, c.number, n.level, n.parent_tree, n.parent_number, n.position,
-    if(n.level <= {source_levels}, n.hash, c.subroot),
-    n.hash,
-    if(n.alone, c.folds, transform(c.folds, fold -> sha2(concat(
-      array_join(slice(n.children, 1, c.position), ''), fold,
-      array_join(slice(n.children, c.position + 2, {fanout}), '')), 256))),
-    concat(c.siblings,
-      array_join(slice(n.children, 1, c.position), ''),
-      array_join(slice(n.children, c.position + 2, {fanout}), ''))
+  SELECT c.tree, c.number, n.level, n.parent_tree, n.parent_number, n.position, n.hash,
+    if(n.alone, c.folds, transform(c.folds, fold -> unhex(sha2(lower(concat(
+      array_join(transform(slice(n.children, 1, c.position), h -> hex(h)), ''),
+      hex(fold),
+      array_join(transform(slice(n.children, c.position + 2, {fanout}), h -> hex(h)), ''))), 256)))),
+    concat(slice(n.children, 1, c.position), slice(n.children, c.position + 2, {fanout}))
   FROM climb c JOIN {nodes} n
     ON n.level = c.level + 1 AND n.tree = c.parent_tree AND n.number = c.parent_number
 )
-SELECT tree, number, subroot, hash AS root, folds, siblings FROM climb WHERE level = {levels}
+SELECT tree, number, level, siblings,
+  if(level IN ({source_levels}, {levels}), hash, NULL) AS hash,
+  if(level = {levels}, folds, NULL) AS folds
+FROM climb
 """
 
 
+def digest(text: Column) -> Column:
+    """SHA-256 as 32 bytes; half the size of its text."""
+    return F.unhex(F.sha2(text, 256))
+
+
+def hex_text(hashes: Column) -> Column:
+    """The digests of an array as one text of lower-case hexadecimal digits."""
+    return F.lower(F.array_join(F.transform(hashes, F.hex), ""))
+
+
 def record_hash(columns: list[Column]) -> Column:
     """SHA-256 of the values, each as its length in bytes, a colon and its text; NULL is a dash."""
     texts = [c.cast("string") for c in columns]
-    return F.sha2(F.concat(*[F.coalesce(F.concat(F.octet_length(t), F.lit(":"), t), F.lit("-")) for t in texts]), 256)
+    return digest(F.concat(*[F.coalesce(F.concat(F.octet_length(t), F.lit(":"), t), F.lit("-")) for t in texts]))
 
 
 def _levels(width: int) -> int:
-    """How often ``width`` nodes are hashed in runs until one is left."""
+    """Levels above ``width`` nodes until one is left; a lone node gets one that repeats it."""
     count = 0
     while width > 1:
         width, count = -(-width // FANOUT), count + 1
-    return count
+    return max(count, 1)
 
 
 def _hash_runs(nodes: DataFrame, level: int, *carried: Column) -> DataFrame:
@@ -74,9 +86,8 @@ def _hash_runs(nodes: DataFrame, level: int, *carried: Column) -> DataFrame:
         "number",
         F.ceil(F.col("below") / FANOUT).alias("width"),
         (F.col("below") == 1).alias("alone"),
-        F.when(F.col("below") == 1, children[0]).otherwise(F.sha2(F.array_join(children, ""), 256)).alias("hash"),
-        children.alias("children"),
-        *(["run"] if carried else []),
+        F.when(F.col("below") == 1, children[0]).otherwise(digest(hex_text(children))).alias("hash"),
+        F.col("run") if carried else children.alias("children"),
     )
 
 
@@ -116,7 +127,7 @@ def check_copy(docs: DataFrame, found: str, record: tuple[str, ...] = RECORD) ->
     sources = leaves.groupBy("source").agg(F.min("place").alias("first"), F.count("*").alias("width"))
     trees = store(assign_keys(sources, ["first"], "tree"), "trees")
     most, count = trees.agg(F.max("width"), F.count("*")).first()
-    source_levels = max(1, _levels(most or 1))
+    source_levels = _levels(most or 1)
     levels = source_levels + _levels(count)
 
     leaves = lookup(leaves, trees, ["source"], ["tree", "first", "width"], null_safe=True)
@@ -129,33 +140,39 @@ def check_copy(docs: DataFrame, found: str, record: tuple[str, ...] = RECORD) ->
             below = below.select(F.lit(0).cast("long").alias("tree"), (F.col("tree") - 1).alias("number"), F.lit(count).alias("width"), "hash")
         built.append(store(_linked(_hash_runs(below, level, *carried), level == source_levels), f"nodes-{level}"))
 
+    def others(at: Column) -> Column:
+        """The other leaves of a run, with ``at`` counted from 0."""
+        return F.concat(F.slice("run.hash", F.lit(1), at), F.slice("run.hash", at + 2, F.lit(FANOUT)))
+
     def fold(entry: Column, at: Column) -> Column:
-        before, after = (F.array_join(c, "") for c in (F.slice("children", F.lit(1), at), F.slice("children", at + 2, F.lit(FANOUT))))
-        return F.when(F.col("alone"), entry["found"]).otherwise(F.sha2(F.concat(before, entry["found"], after), 256))
+        before, after = F.slice("run.hash", F.lit(1), at), F.slice("run.hash", at + 2, F.lit(FANOUT))
+        return F.when(F.col("alone"), entry["found"]).otherwise(digest(hex_text(F.concat(before, F.array(entry["found"]), after))))
 
     runs = built[0].withColumn("folds", F.transform("run", fold))
-    nodes = built[0].drop("run").limit(0)
-    for upper in built[1:]:
-        nodes = nodes.unionByName(upper)
-    climbed = _climb(runs, nodes, source_levels, levels)
-
+    nodes = reduce(DataFrame.unionByName, built[1:])
+    climbed = _climb(runs, nodes, source_levels, levels).groupBy("tree", "number").agg(
+        F.array_sort(F.collect_list(F.struct("level", "siblings")))["siblings"].alias("siblings"),
+        F.max(F.when(F.col("level") == source_levels, F.col("hash"))).alias("subroot"),
+        F.max(F.when(F.col("level") == levels, F.col("hash"))).alias("root"),
+        F.max("folds").alias("folds"),
+    )
     rows = built[0].join(climbed, ["tree", "number"]).select(
-        F.posexplode("run").alias("at", "entry"), "children", "siblings", "folds", "subroot", "root"
+        "run", F.posexplode("run").alias("at", "entry"), F.flatten("siblings").alias("siblings"), "folds", "subroot", "root"
     )
-    own = [F.array_join(F.slice("children", F.lit(1), F.col("at")), ""), F.array_join(F.slice("children", F.col("at") + 2, F.lit(FANOUT)), "")]
+    folded = F.col("folds")[F.col("at")]
     return rows.select(
         "entry.doc_id",
-        F.col("entry.hash").alias("leaf"),
-        "subroot",
-        "root",
-        F.sha2(F.concat(*own, "siblings"), 256).alias("proof_sha256"),
-        F.col("folds")[F.col("at")].alias("folded_root"),
-        (F.col("folds")[F.col("at")] == F.col("root")).alias("verified"),
+        F.lower(F.hex("entry.hash")).alias("leaf"),
+        F.lower(F.hex("subroot")).alias("subroot"),
+        F.lower(F.hex("root")).alias("root"),
+        F.sha2(hex_text(F.concat(others(F.col("at")), "siblings")), 256).alias("proof_sha256"),
+        F.lower(F.hex(folded)).alias("folded_root"),
+        (folded == F.col("root")).alias("verified"),
     )
 
 
 def _climb(runs: DataFrame, nodes: DataFrame, source_levels: int, levels: int) -> DataFrame:
-    """The stored result of the recursive query, from the lowest runs to the root."""
+    """The stored rows of the recursive query: for each of the lowest runs one row per level up to the root."""
     spark = runs.sparkSession
     limit = spark.conf.get(ROW_LIMIT)
     spark.conf.set(ROW_LIMIT, "-1")
