@@ -27,7 +27,9 @@ SAMPLES = 2
 SEED = 11
 CHAR_BITS = 21
 RARE = -20.0
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 1_000_000
+# Pieces of a long text that are decoded, or looked at for the next segmentation, at a time.
+STRETCH = 65_536
 # Branches whose share of all segmentations is below exp(-40) cannot win in double precision.
 LEAST_SHARE = -40.0
 
@@ -70,9 +72,10 @@ def load_pieces(path: str) -> Pieces:
     return Pieces(step, target, ids, -np.log(ids + 2.0), model.piece_to_id("<0x00>"), decoded)
 
 
-def decode_pieces(pieces: Pieces, ids: list[int]) -> bytes:
+def decode_pieces(pieces: Pieces, ids: np.ndarray) -> bytes:
     """The UTF-8 text of a segmentation."""
-    return b"".join(map(pieces.decoded.__getitem__, ids))[1:]
+    stretches = (ids[at : at + STRETCH].tolist() for at in range(0, len(ids), STRETCH))
+    return b"".join(b"".join(map(pieces.decoded.__getitem__, part)) for part in stretches)[1:]
 
 
 @dataclass(frozen=True)
@@ -133,7 +136,8 @@ def build_lattices(pieces: Pieces, words: list[str]) -> tuple[Lattices, np.ndarr
     total = np.cumsum(np.exp(logp))
     upto = total - np.repeat(np.r_[0.0, total[first[1:-1] - 1]], np.diff(first))
     upto[first[1:] - 1] = 2.0
-    return Lattices(first, piece, np.where(length == togo, -1, node + length), logp, upto), starts
+    follow = np.where(length == togo, -1, node + length)
+    return Lattices(first.astype(np.int32), piece.astype(np.int32), follow.astype(np.int32), logp, upto), starts.astype(np.int32)
 
 
 def _draw_edges(lattices: Lattices, node: np.ndarray, luck: np.ndarray) -> np.ndarray:
@@ -155,9 +159,8 @@ def _uniform(seed: np.ndarray) -> np.ndarray:
 
 def _walk(lattices: Lattices, node: np.ndarray, seed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Draw a way through the lattice of every pre-token at once: edges in text order, and how many each took."""
-    steps, at = [], np.arange(len(node))
-    length = np.zeros(len(node), np.int64)
-    seed = seed.copy()
+    steps, at = [], np.arange(len(node), dtype=np.int32)
+    length = np.zeros(len(node), np.int32)
     while len(at):
         edge = _draw_edges(lattices, node, _uniform(seed))
         steps.append((at, edge))
@@ -165,10 +168,11 @@ def _walk(lattices: Lattices, node: np.ndarray, seed: np.ndarray) -> tuple[np.nd
         node = lattices.follow[edge]
         on = node >= 0
         at, node, seed = at[on], node[on], seed[on] + np.uint64(1)
-    offset = np.cumsum(length) - length
-    edges = np.empty(int(length.sum()), np.int64)
-    for n, (at, edge) in enumerate(steps):
-        edges[offset[at] + n] = edge
+    place = np.cumsum(length) - length
+    edges = np.empty(int(length.sum()), np.int32)
+    for at, edge in steps:
+        edges[place[at]] = edge
+        place[at] += 1
     return edges, length
 
 
@@ -198,10 +202,16 @@ class _Search:
 
     def _open(self, path: np.ndarray, first: int, value: float, prefix: float) -> None:
         self.found.append((value, path))
-        step = self.logp[path[first:]]
-        before = prefix + np.cumsum(step) - step
-        count = int(np.searchsorted(-before, -LEAST_SHARE, side="right"))
-        self._push(path, first + np.arange(count), before[:count], -np.expm1(step[:count]), (), value)
+        parts = []
+        while first < len(path) and prefix >= LEAST_SHARE:
+            step = self.logp[path[first : first + STRETCH]]
+            before = prefix + np.cumsum(step) - step
+            parts.append((first + np.arange(len(step)), before, step))
+            first, prefix = first + len(step), before[-1] + step[-1]
+        if parts:
+            at, before, step = map(np.concatenate, zip(*parts))
+            count = int(np.searchsorted(-before, -LEAST_SHARE, side="right"))
+            self._push(path, at[:count], before[:count], -np.expm1(step[:count]), (), value)
 
     def next(self) -> bool:
         """Take the largest subset; its first segmentation is new. False when there is none left."""
@@ -220,7 +230,7 @@ class _Search:
         # Later pre-tokens follow a draw of their own.
         word = int((self.follow[path[:at]] < 0).sum())
         edges, ends = self.draws[min(len(self.found), len(self.draws) - 1)]
-        full = np.concatenate([path[:at], new, edges[ends[word] :]]).astype(np.int64)
+        full = np.concatenate([path[:at], new, edges[ends[word] :]]).astype(np.int32)
         taken = (*taken, edge)
         rest = 1 - np.exp(self.logp[list(taken)]).sum()
         self._push(path, np.array([at]), np.array([prefix]), np.array([rest]), taken, -minus)
@@ -244,7 +254,9 @@ def sample_segmentations(docs: DataFrame, model_path: str, text: str = "text", s
     chance that a text's draws include this segmentation, given the best one left out) and restored
     (whether decoding gives the text back; false only for texts that hold the space mark itself).
     Draws depend on doc_id and the text alone. Empty and NULL texts have one segmentation, without
-    pieces; a text with fewer segmentations than ``samples`` returns all of them.
+    pieces; a text with fewer segmentations than ``samples`` returns all of them. Branches whose share
+    of all segmentations is below exp(-40) are never drawn. A task needs about 100 bytes of memory for
+    each byte of its longest text.
     """
     shared = docs.sparkSession.sparkContext.broadcast(load_pieces(model_path))
 
@@ -294,7 +306,7 @@ def sample_segmentations(docs: DataFrame, model_path: str, text: str = "text", s
         sizes = np.array([len(x) for x in lists])
         values = np.concatenate(lists)
         listed = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)], pa.int32()), pa.array(values, pa.int32()))
-        restored = [decode_pieces(pieces, x.tolist()) == raw[d] for x, d in zip(lists, rows)]
+        restored = [decode_pieces(pieces, x) == raw[d] for x, d in zip(lists, rows)]
         log_prob, inclusion = map(list, zip(*scores))
         return [batch.column(0).take(pa.array(rows)), numbers, listed, sizes, log_prob, inclusion, restored]
 
