@@ -27,9 +27,10 @@ SAMPLES = 2
 SEED = 11
 CHAR_BITS = 21
 RARE = -20.0
-CHUNK_BYTES = 1_000_000
-# Pieces of a long text that are decoded, or looked at for the next segmentation, at a time.
+CHUNK_BYTES = 2_000_000
+# Pieces of a text that are decoded, and looked at for the next segmentation, at a time.
 STRETCH = 65_536
+LOOK = 256
 # Branches whose share of all segmentations is below exp(-40) cannot win in double precision.
 LEAST_SHARE = -40.0
 
@@ -204,7 +205,7 @@ class _Search:
         self.found.append((value, path))
         parts = []
         while first < len(path) and prefix >= LEAST_SHARE:
-            step = self.logp[path[first : first + STRETCH]]
+            step = self.logp[path[first : first + LOOK]]
             before = prefix + np.cumsum(step) - step
             parts.append((first + np.arange(len(step)), before, step))
             first, prefix = first + len(step), before[-1] + step[-1]
