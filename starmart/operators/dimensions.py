@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -25,6 +26,21 @@ def keyed_dimension(
     return assign_keys(members(staged, columns), columns, key_name, start)
 
 
+def new_members(existing: DataFrame, staged: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Distinct tuples of ``columns`` in ``staged`` that ``existing`` lacks; NULL equals NULL.
+
+    ``existing`` is first reduced to the members that ``staged`` has, so that a small batch never
+    makes a large stored dimension move.
+    """
+    candidates = members(staged, columns)
+    stored = existing.select(*columns)
+    known = stored.join(candidates, match_on(stored, candidates, columns, null_safe=True), "left_semi")
+    # toDF gives the reduced side columns of its own: both sides may stem from the same table.
+    known = known.toDF(*[f"_known_{c}" for c in columns])
+    same = [candidates[c].eqNullSafe(known[f"_known_{c}"]) for c in columns]
+    return candidates.join(known, reduce(lambda a, b: a & b, same), "left_anti")
+
+
 def append_members(
     existing: DataFrame,
     staged: DataFrame,
@@ -36,8 +52,6 @@ def append_members(
     Existing rows and their keys are returned unchanged; loading the same batch twice adds
     nothing.
     """
-    candidates = members(staged, columns)
-    known = existing.select(*columns)
-    new = candidates.join(known, match_on(candidates, known, columns, null_safe=True), "left_anti")
+    new = new_members(existing, staged, columns)
     keyed_new = assign_keys(new, columns, key_name, start=max_key(existing, key_name))
     return existing.select(key_name, *columns).unionByName(keyed_new)

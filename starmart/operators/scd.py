@@ -48,10 +48,12 @@ def _day(value: dt.date | str | Column) -> Column:
     return F.lit(value if isinstance(value, dt.date) else dt.date.fromisoformat(value)).cast("date")
 
 
-def first_versions(members: DataFrame, spec: VersionSpec, as_of: dt.date | str | Column | None) -> DataFrame:
-    """Open one current version per member, valid from ``as_of`` (today when None)."""
+def first_versions(
+    members: DataFrame, spec: VersionSpec, as_of: dt.date | str | Column | None, last_key: int = 0
+) -> DataFrame:
+    """Open one current version per member, valid from ``as_of`` (today when None), keyed after ``last_key``."""
     start = F.current_date() if as_of is None else _day(as_of)
-    keyed = assign_keys(members, [spec.natural_key, *spec.attributes], spec.surrogate_key)
+    keyed = assign_keys(members, [spec.natural_key, *spec.attributes], spec.surrogate_key, last_key)
     return keyed.select(
         spec.surrogate_key,
         spec.natural_key,

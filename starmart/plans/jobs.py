@@ -17,12 +17,13 @@ from starmart.operators import quality
 from starmart.operators.dimensions import append_members, keyed_dimension
 from starmart.operators.keys import max_key
 from starmart.operators.scd import replace_version, version_as_of, versions_of
-from starmart.plans import audits, history, reports, staging
+from starmart.plans import audits, history, increments, reports, staging
 from starmart.plans.exports import export_staging
 from starmart.plans.warehouse import (
     FOREIGN_KEYS,
     NATURAL_KEYS,
     PRODUCT_VERSIONS,
+    WAREHOUSE_SOURCES,
     Warehouse,
     build_warehouse as build_all,
     store,
@@ -329,6 +330,12 @@ def unsold_products(spark: SparkSession, root: str) -> DataFrame:
     return reports.unsold_products(w.fact_order, w.dim_products)
 
 
+def append_orders(spark: SparkSession, root: str, warehouse_dir: str, as_of: Day = None) -> DataFrame:
+    """Add the orders under ``root`` that the stored warehouse lacks; returns the order fact with load numbers."""
+    src = files.read_sources(spark, root, WAREHOUSE_SOURCES)
+    return increments.append_orders(spark, warehouse_dir, src, as_of).table("fact_order", load_number=True)
+
+
 # ---------------------------------------------------------------- history
 
 

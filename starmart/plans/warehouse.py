@@ -185,37 +185,47 @@ class Warehouse:
 
     # ------------------------------------------------------------ dimensions
 
+    def known(self, name: str) -> DataFrame:
+        """The rows of a table that new fact rows may refer to; ``Increment`` adds the stored ones."""
+        return self.table(name)
+
+    def _members(self, name: str, staged: DataFrame, columns: list[str]) -> DataFrame:
+        return members(staged, columns)
+
+    def _keyed(self, name: str, staged: DataFrame, columns: list[str], key: str) -> DataFrame:
+        return keyed_dimension(staged, columns, key)
+
     @cached_property
     def dim_order(self) -> DataFrame:
-        return members(self.order_staging, ["order_id", "order_status"]).select(
+        return self._members("dim_order", self.order_staging, ["order_id", "order_status"]).select(
             "order_id", F.lit(None).cast("double").alias("order_item_id"), "order_status"
         )
 
     @cached_property
     def dim_time(self) -> DataFrame:
-        keyed = keyed_dimension(self.order_staging, list(ORDER_TIMESTAMPS), "time_id")
+        keyed = self._keyed("dim_time", self.order_staging, list(ORDER_TIMESTAMPS), "time_id")
         return keyed.withColumns(calendar_columns("order_purchase_timestamp", "order_purchase")).select(
             *DIM_TIME_COLUMNS
         )
 
     @cached_property
     def dim_payments(self) -> DataFrame:
-        return keyed_dimension(self.order_staging, list(PAYMENT_ATTRIBUTES), "payment_id")
+        return self._keyed("dim_payments", self.order_staging, list(PAYMENT_ATTRIBUTES), "payment_id")
 
     @cached_property
     def dim_customer(self) -> DataFrame:
         cols = ["customer_id", "customer_unique_id", *CUSTOMER_PLACE]
-        return members(self.order_staging, cols).withColumns(
+        return self._members("dim_customer", self.order_staging, cols).withColumns(
             {"previous_city": F.lit("Unknown"), "present_city": F.lit("Unknown")}
         )
 
     @cached_property
     def dim_customer_location(self) -> DataFrame:
-        return keyed_dimension(self.order_staging, list(CUSTOMER_PLACE), "customer_location_id")
+        return self._keyed("dim_customer_location", self.order_staging, list(CUSTOMER_PLACE), "customer_location_id")
 
     @cached_property
     def dim_seller_location(self) -> DataFrame:
-        return keyed_dimension(self.order_staging, list(SELLER_PLACE), "seller_location_id")
+        return self._keyed("dim_seller_location", self.order_staging, list(SELLER_PLACE), "seller_location_id")
 
     @cached_property
     def dim_products(self) -> DataFrame:
@@ -223,19 +233,21 @@ class Warehouse:
 
     @cached_property
     def dim_cate_translation(self) -> DataFrame:
-        return members(self.product_staging, ["product_category_name", "product_category_name_english"])
+        columns = ["product_category_name", "product_category_name_english"]
+        return self._members("dim_cate_translation", self.product_staging, columns)
 
     @cached_property
     def dim_seller(self) -> DataFrame:
-        return members(self.order_staging, ["seller_id", *SELLER_PLACE])
+        return self._members("dim_seller", self.order_staging, ["seller_id", *SELLER_PLACE])
 
     @cached_property
     def dim_deals(self) -> DataFrame:
-        return keyed_dimension(self.mql_staging, ["sdr_id", "sr_id"], "deal_id")
+        return self._keyed("dim_deals", self.mql_staging, ["sdr_id", "sr_id"], "deal_id")
 
     @cached_property
     def dim_marketing_qualified_leads(self) -> DataFrame:
-        return members(self.mql_staging, ["mql_id", "first_contact_date", "landing_page_id", "origin"])
+        columns = ["mql_id", "first_contact_date", "landing_page_id", "origin"]
+        return self._members("dim_marketing_qualified_leads", self.mql_staging, columns)
 
     # ------------------------------------------------------------ facts
 
@@ -243,25 +255,32 @@ class Warehouse:
         """Enriched order rows with time and payment keys attached."""
         rows = self.temp_order
         if literal:
-            rows = lookup(rows, self.dim_time, ["order_purchase_timestamp"], ["time_id"])
+            rows = lookup(rows, self.known("dim_time"), ["order_purchase_timestamp"], ["time_id"])
         else:
-            rows = lookup(rows, self.dim_time, list(ORDER_TIMESTAMPS), ["time_id"], null_safe=True)
-        return lookup(rows, self.dim_payments, list(PAYMENT_ATTRIBUTES), ["payment_id"])
+            rows = lookup(rows, self.known("dim_time"), list(ORDER_TIMESTAMPS), ["time_id"], null_safe=True)
+        return lookup(rows, self.known("dim_payments"), list(PAYMENT_ATTRIBUTES), ["payment_id"])
 
-    def _fact_order(self, literal: bool) -> DataFrame:
-        products = self.dim_products
+    @staticmethod
+    def _sellable(products: DataFrame, literal: bool) -> DataFrame:
+        """Product versions that sales refer to, with the measures the fact takes from them."""
         if not literal:
             products = products.where(F.col("current_flag") == "Y")
-        products = products.select("product_id", "product_unique_id", *[F.col(m).alias(f"_p_{m}") for m in FACT_MEASURES])
+        return products.select("product_id", "product_unique_id", *[F.col(m).alias(f"_p_{m}") for m in FACT_MEASURES])
+
+    def _sales(self, literal: bool) -> DataFrame:
         rows = self._order_rows(literal).drop(*FACT_MEASURES)
-        rows = lookup(rows, self.dim_customer_location, list(CUSTOMER_PLACE), ["customer_location_id"])
-        rows = lookup(rows, self.dim_seller_location, list(SELLER_PLACE), ["seller_location_id"])
-        rows = lookup(rows, products, ["product_id"], ["product_unique_id", *[f"_p_{m}" for m in FACT_MEASURES]])
-        sold = rows.select(
-            *[F.col(f"_p_{c}").alias(c) if c in FACT_MEASURES else F.col(c) for c in FACT_ORDER_COLUMNS]
+        rows = lookup(rows, self.known("dim_customer_location"), list(CUSTOMER_PLACE), ["customer_location_id"])
+        rows = lookup(rows, self.known("dim_seller_location"), list(SELLER_PLACE), ["seller_location_id"])
+        measures = [f"_p_{m}" for m in FACT_MEASURES]
+        rows = lookup(rows, self._sellable(self.known("dim_products"), literal), ["product_id"], ["product_unique_id", *measures])
+        return self._fact(
+            rows.select(*[F.col(f"_p_{c}").alias(c) if c in FACT_MEASURES else F.col(c) for c in FACT_ORDER_COLUMNS])
         )
-        sold = self._fact(sold)
+
+    def _fact_order(self, literal: bool) -> DataFrame:
+        sold = self._sales(literal)
         # Only distinct products meet here, however often the popular ones were sold.
+        products = self._sellable(self.dim_products, literal)
         unsold = products.join(sold.select("product_unique_id").distinct(), "product_unique_id", "left_anti").select(
             *[
                 F.col("product_unique_id")
@@ -364,10 +383,18 @@ class Warehouse:
 
 # Written last by ``build_warehouse``: table names and row counts. A folder without it is unfinished.
 CONTENTS = "contents"
+# One row per table that a later load extended. A load counts once its rows are in this log.
+LOADS = "loads"
+LOAD_SCHEMA = "load_number int, table_name string, folder string, row_count long"
+# Products that the fact lists as never sold although a later load sold them.
+SOLD_SINCE = "sold_since"
 
 
 class StoredWarehouse:
-    """The tables that ``build_warehouse`` wrote, by the names ``Warehouse`` gives them; reports take either."""
+    """The tables that ``build_warehouse`` wrote, by the names ``Warehouse`` gives them; reports take either.
+
+    A table's rows lie in the folder of the build and in one folder for each load that extended it.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         try:
@@ -375,9 +402,33 @@ class StoredWarehouse:
         except AnalysisException as error:
             raise ValueError(f"{path} holds no finished warehouse") from error
         self.spark, self.path = spark, path
-
-    def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, f"{self.path}/{name}")
+        try:
+            # One row per load and table.
+            self.loads = spark.read.schema(LOAD_SCHEMA).parquet(f"{path}/{LOADS}").orderBy("load_number").collect()
+        except AnalysisException:
+            self.loads = []
+
+    @property
+    def last_load(self) -> int:
+        """Number of the latest load; the build itself is load 1."""
+        return max((entry.load_number for entry in self.loads), default=1)
+
+    def _added(self, name: str) -> list[str]:
+        return [f"{self.path}/{entry.folder}/{name}" for entry in self.loads if entry.table_name == name]
+
+    def table(self, name: str, load_number: bool = False) -> DataFrame:
+        """The rows of a table. With ``load_number`` a column of that name tells which load added them."""
+        rows = self.spark.read.parquet(f"{self.path}/{name}", *self._added(name))
+        if load_number:
+            folder = F.regexp_extract("_metadata.file_path", rf"/load-(\d+)-[0-9a-f]+/{name}/[^/]*$", 1)
+            rows = rows.withColumn("load_number", F.coalesce(F.nullif(folder, F.lit("")), F.lit("1")).cast("int"))
+        sold_since = self._added(SOLD_SINCE)
+        if name != "fact_order" or not sold_since:
+            return rows
+        never_sold = rows.where(F.col("order_id").isNull()).join(
+            self.spark.read.parquet(*sold_since), "product_unique_id", "left_anti"
+        )
+        return rows.where(F.col("order_id").isNotNull()).unionByName(never_sold)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in TABLE_ORDER:
