@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.keys import assign_keys, max_key
+from starmart.sources.storage import materialise
 
 OPEN_END = dt.date(9999, 12, 31)
 
@@ -198,6 +199,43 @@ def replace_version(
     return apply_scd2(dim, change, spec)
 
 
+def apply_extract(dim: DataFrame, extract: DataFrame, spec: VersionSpec, day: dt.date | str) -> DataFrame:
+    """Bring a type 2 dimension up to date from a full extract without change marks.
+
+    ``extract`` has one row per natural key. Where any attribute differs from the key's current version
+    (NULL equals NULL), that version ends on ``day`` and a new one with the extract's values starts; a
+    key new to the dimension gets only the latter. All other rows stay as they are, those of keys
+    missing from the extract too. Applying the same extract again changes nothing.
+    """
+    values = [spec.natural_key, *spec.attributes]
+    current = dim.where(F.col(spec.flag) == "Y").select(
+        F.col(spec.natural_key).alias("_key"),
+        F.struct(*values).alias("_now"),
+        F.when(F.col(spec.start) == _day(day), F.col(spec.seq)).otherwise(0).alias("_seq"),
+    )
+    matched = extract.select(*values).join(current, F.col(spec.natural_key) == F.col("_key"), "left")
+    # Stored, since the closed versions and the new ones must come from the same comparison.
+    different = materialise(
+        matched.where(~F.struct(*values).eqNullSafe(F.col("_now"))).select(
+            *values,
+            _day(day).alias(spec.start),
+            (F.coalesce("_seq", F.lit(0)) + 1).cast("long").alias(spec.seq),
+        )
+    )
+    opened = assign_keys(different, [spec.natural_key], spec.surrogate_key, start=max_key(dim, spec.surrogate_key))
+    opened = opened.withColumns({spec.flag: F.lit("Y"), spec.end: F.lit(OPEN_END)}).select(*spec.columns)
+    replaced = different.select(F.col(spec.natural_key).alias("_key"), F.lit("Y").alias("_flag"))
+    kept = dim.join(replaced, (F.col(spec.natural_key) == F.col("_key")) & (F.col(spec.flag) == F.col("_flag")), "left")
+    closed = F.col("_key").isNotNull()
+    kept = kept.withColumns(
+        {
+            spec.end: F.when(closed, _day(day)).otherwise(F.col(spec.end)),
+            spec.flag: F.when(closed, F.lit("N")).otherwise(F.col(spec.flag)),
+        }
+    )
+    return kept.select(*spec.columns).unionByName(opened)
+
+
 def versions_of(dim: DataFrame, spec: VersionSpec, keys: DataFrame) -> DataFrame:
     """All versions of the keys listed in ``keys`` (a one-column DataFrame), in version order."""
     wanted = keys.select(F.col(keys.columns[0]).alias(spec.natural_key)).distinct()

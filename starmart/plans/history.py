@@ -6,11 +6,13 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starmart.operators.quality import union_all
-from starmart.operators.scd import PriorValueSpec, apply_scd2, apply_scd3, keyed_versions, merge_versions, replays
+from starmart.operators.scd import OPEN_END, PriorValueSpec, apply_scd2, apply_scd3, keyed_versions, merge_versions, replays
 from starmart.plans.warehouse import PRODUCT_VERSIONS
-from starmart.sources.schemas import SOURCES
+from starmart.sources.files import load_csv
+from starmart.sources.schemas import PRODUCT_STAGING, SOURCES
 from starmart.streaming import maintain
 from starmart.streaming.snapshots import SnapshotStore
 
@@ -27,6 +29,38 @@ def apply_customer_moves(dim: DataFrame, moves: DataFrame, keep_state: bool = Fa
     return apply_scd3(dim, moves, CUSTOMER_CITY, keep_state)
 
 
+# A line of a change file: the product, then the change, whose date is text in one of two spellings.
+CHANGE_FILE = T.StructType(
+    [
+        *PRODUCT_STAGING.fields,
+        T.StructField("change_id", T.LongType()),
+        T.StructField("change_date", T.StringType()),
+        T.StructField("change_seq", T.LongType()),
+    ]
+)
+DATE_SPELLINGS = ("yyyy-MM-dd", "M/d/yyyy")
+
+
+def load_change_file(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """The changes in a folder of text files; lines whose date can't be read go to quarantine.
+
+    One pass over the text sorts every line into a folder of its own under ``out_dir``:
+    ``status=change``, ``status=unchanged`` (no date, or the open end 9999-12-31 in either spelling) or
+    ``status=quarantined`` (the date names no day; its text is kept in ``date_text``).
+    """
+    lines = load_csv(spark, folder, CHANGE_FILE).withColumnRenamed("change_date", "date_text")
+    day = F.coalesce(*[F.try_to_date("date_text", spelling) for spelling in DATE_SPELLINGS])
+    status = (
+        F.when(F.col("date_text").isNull() | (F.col("change_date") == F.lit(OPEN_END)), "unchanged")
+        .when(F.col("change_date").isNull(), "quarantined")
+        .otherwise("change")
+    )
+    sorted_lines = lines.withColumn("change_date", day).withColumn("status", status)
+    sorted_lines.write.mode("errorifexists").partitionBy("status").parquet(out_dir)
+    stored = spark.read.schema(sorted_lines.schema).parquet(out_dir)
+    return stored.where(F.col("status") == "change").drop("status", "date_text")
+
+
 def apply_in_daily_batches(store: SnapshotStore, initial: DataFrame, changes: DataFrame) -> DataFrame:
     """Apply the feed one change date at a time, each day to the previous day's snapshot.
 

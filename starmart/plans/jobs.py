@@ -16,21 +16,22 @@ from pyspark.sql import functions as F
 from starmart.operators import quality
 from starmart.operators.dimensions import append_members, keyed_dimension
 from starmart.operators.keys import max_key
-from starmart.operators.scd import replace_version, version_as_of, versions_of
-from starmart.plans import audits, history, increments, reports, staging
+from starmart.operators.scd import apply_extract, replace_version, version_as_of, versions_of
+from starmart.plans import audits, history, increments, reports, sales, staging
 from starmart.plans.exports import export_staging
 from starmart.plans.warehouse import (
     FOREIGN_KEYS,
     NATURAL_KEYS,
     PRODUCT_VERSIONS,
     WAREHOUSE_SOURCES,
+    StoredWarehouse,
     Warehouse,
     build_warehouse as build_all,
     store,
 )
 from starmart.sources import files
-from starmart.sources.schemas import CUSTOMER_PLACE, HISTORY_COLUMNS, ORDER_STAGING
-from starmart.sources.storage import new_location
+from starmart.sources.schemas import CUSTOMER_PLACE, HISTORY_COLUMNS, ORDER_STAGING, PRODUCT_STAGING_COLUMNS
+from starmart.sources.storage import materialise, new_location
 from starmart.streaming.snapshots import SnapshotStore
 
 Day = dt.date | str | None
@@ -330,6 +331,29 @@ def unsold_products(spark: SparkSession, root: str) -> DataFrame:
     return reports.unsold_products(w.fact_order, w.dim_products)
 
 
+def won_lead_sales(spark: SparkSession, root: str) -> DataFrame:
+    return sales.won_lead_sales(_wh(spark, root, keep_facts=True))
+
+
+def review_scores_by_seller_state(spark: SparkSession, root: str, low: int = sales.LOW_SCORE) -> DataFrame:
+    reviews = files.read_source(spark, root, "order_reviews")
+    return sales.review_scores_by_seller_state(_wh(spark, root), reviews, low)
+
+
+def customer_return_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    return reports.customer_return_cohorts(_order_rows(spark, root))
+
+
+def order_payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    tables = ("shop_orders", "order_lines", "order_payments")
+    return reports.order_payment_reconciliation(files.read_sources(spark, root, tables))
+
+
+def dashboard_sales_cube(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """The sales cube of a stored warehouse, stored as a table; an unfinished warehouse is refused."""
+    return store(spark, sales.sales_cube(StoredWarehouse(spark, warehouse_dir)), "sales_cube")
+
+
 def append_orders(spark: SparkSession, root: str, warehouse_dir: str, as_of: Day = None) -> DataFrame:
     """Add the orders under ``root`` that the stored warehouse lacks; returns the order fact with load numbers."""
     src = files.read_sources(spark, root, WAREHOUSE_SOURCES)
@@ -351,6 +375,20 @@ def scd2_apply_changes(spark: SparkSession, root: str, as_of: Day = None) -> Dat
     )])
 
 
+def scd2_load_change_file(spark: SparkSession, root: str, folder: str, as_of: Day = None, lines_dir: str | None = None) -> DataFrame:
+    """Product history after the text files in ``folder``; ``lines_dir`` gets the sorted lines, quarantine included."""
+    changes = history.load_change_file(spark, folder, lines_dir or new_location(spark, "change_lines"))
+    return store(spark, history.apply_product_changes(_wh(spark, root, as_of).dim_products, changes), "dim_products")
+
+
+def scd2_apply_full_extract(spark: SparkSession, root: str, extract: DataFrame, day: Day = None, as_of: Day = None) -> DataFrame:
+    """Product history after a full catalogue extract of ``day``; only products that differ get a version."""
+    extract = materialise(extract.select(*PRODUCT_STAGING_COLUMNS).distinct())
+    quality.enforce([quality.key_violations(extract, "extract", ["product_id"])])
+    dim = _wh(spark, root, as_of).dim_products
+    return store(spark, apply_extract(dim, extract, PRODUCT_VERSIONS, history.default_day(day)), "dim_products")
+
+
 def scd2_replace_version(spark: SparkSession, root: str, product_id: str, values: DataFrame | dict, day: Day, as_of: Day = None) -> DataFrame:
     """Replace one product's current version on ``day`` (values: every product attribute)."""
     w = _wh(spark, root, as_of)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.calendar import day_name, day_of_week
@@ -191,6 +191,59 @@ def weekday_purchase_counts(order_staging: DataFrame) -> DataFrame:
     )
 
 
+def customer_return_cohorts(order_staging: DataFrame) -> DataFrame:
+    """Persons and their orders by month of first purchase and calendar months passed since.
+
+    Orders are counted per person and month first. A person then has no more rows than the calendar
+    has months, and their first month is found among these.
+    """
+    ts = F.col("order_purchase_timestamp")
+    orders = order_staging.select("customer_unique_id", "order_id", (F.year(ts) * 12 + F.month(ts) - 1).alias("month")).distinct()
+    monthly = orders.groupBy("customer_unique_id", "month").agg(F.count("*").alias("orders"))
+    first = F.min("month").over(Window.partitionBy("customer_unique_id"))
+    return (
+        monthly.withColumn("first", first)
+        .groupBy("first", (F.col("month") - F.col("first")).alias("months_since"))
+        .agg(F.count("*").alias("customers"), F.sum("orders").alias("orders"))
+        .select(
+            F.floor(F.col("first") / 12).cast("int").alias("cohort_year"),
+            (F.col("first") % 12 + 1).alias("cohort_month"),
+            "months_since",
+            "customers",
+            "orders",
+        )
+    )
+
+
+# Least difference between an order's payments and its lines that is more than rounding.
+HALF_CENT = 0.005
+EXACT = "decimal(24,6)"
+
+
+def order_payment_reconciliation(src: Mapping[str, DataFrame]) -> DataFrame:
+    """Orders whose payments don't add up to the price and freight of their lines.
+
+    Lines and payments each count once, whatever their copies, and are summed in one pass: both become
+    rows of (order, items, paid), so that an order with only one of them needs no outer join.
+    """
+    lines = src["order_lines"].dropDuplicates(["order_id", "order_item_id"])
+    payments = src["order_payments"].dropDuplicates(["order_id", "payment_sequential"])
+    zero = F.lit(0).cast(EXACT)
+    due = F.col("price").cast(EXACT) + F.col("freight_value").cast(EXACT)
+    amounts = lines.select("order_id", due.cast(EXACT).alias("items"), zero.alias("paid")).unionByName(
+        payments.select("order_id", zero.alias("items"), F.col("payment_value").cast(EXACT).alias("paid"))
+    )
+    totals = amounts.groupBy("order_id").agg(F.sum("items").alias("items"), F.sum("paid").alias("paid"))
+    apart = totals.where(F.abs(F.col("paid") - F.col("items")) >= F.lit(HALF_CENT).cast(EXACT))
+    return apart.join(src["shop_orders"].select("order_id", "order_status"), "order_id", "left").select(
+        "order_id",
+        "order_status",
+        F.col("items").cast("double").alias("items_total"),
+        F.col("paid").cast("double").alias("paid_total"),
+        (F.col("paid") - F.col("items")).cast("double").alias("difference"),
+    )
+
+
 def category_sales_summary(temp_order: DataFrame) -> DataFrame:
     lines = temp_order.select("order_id", "order_item_id", "product_category_name_english", "price", "freight_value").distinct()
     return lines.groupBy("product_category_name_english").agg(
