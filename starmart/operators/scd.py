@@ -89,16 +89,26 @@ def replays(changes: DataFrame, identity: Sequence[str], change_id: str = "chang
 
 
 def _recompute_validity(versions: DataFrame, spec: VersionSpec) -> DataFrame:
-    """End each version where the next one of its key starts; the last is current and open."""
-    w = Window.partitionBy(spec.natural_key).orderBy(F.col(spec.start), F.col(spec.seq))
-    nxt = F.lead(spec.start).over(w)
-    return versions.withColumn("_next", nxt).select(
+    """End each version where the next one of its key starts; the last is current and open.
+
+    A long history is cut into months: versions are ordered within a month, and a month's last one ends
+    where the key's next month with a version begins. No task holds a whole history, only a month of
+    it, or one row per month.
+    """
+    month = [spec.natural_key, "_month"]
+    rows = versions.withColumn("_month", F.trunc(spec.start, "month"))
+    following = F.lead("_first").over(Window.partitionBy(spec.natural_key).orderBy("_month"))
+    months = rows.groupBy(*month).agg(F.min(spec.start).alias("_first")).select(*month, following.alias("_later"))
+    within = Window.partitionBy(*month).orderBy(F.col(spec.start), F.col(spec.seq))
+    rows = rows.withColumn("_next", F.lead(spec.start).over(within)).join(months, month, "left")
+    end = F.coalesce("_next", "_later")
+    return rows.select(
         spec.surrogate_key,
         spec.natural_key,
         *spec.attributes,
-        F.when(F.col("_next").isNull(), F.lit("Y")).otherwise(F.lit("N")).alias(spec.flag),
+        F.when(end.isNull(), F.lit("Y")).otherwise(F.lit("N")).alias(spec.flag),
         spec.start,
-        F.coalesce(F.col("_next"), F.lit(OPEN_END)).alias(spec.end),
+        F.coalesce(end, F.lit(OPEN_END)).alias(spec.end),
         spec.seq,
     )
 

@@ -58,7 +58,7 @@ def load_change_file(spark: SparkSession, folder: str, out_dir: str) -> DataFram
     sorted_lines = lines.withColumn("change_date", day).withColumn("status", status)
     sorted_lines.write.mode("errorifexists").partitionBy("status").parquet(out_dir)
     stored = spark.read.schema(sorted_lines.schema).parquet(out_dir)
-    return stored.where(F.col("status") == "change").drop("status", "date_text")
+    return stored.where(F.col("status") == "change").select(*CHANGE_FILE.names)
 
 
 def apply_in_daily_batches(store: SnapshotStore, initial: DataFrame, changes: DataFrame) -> DataFrame:

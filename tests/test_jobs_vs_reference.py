@@ -12,6 +12,7 @@ from oracle import assert_same_rows, duck
 from starmart.plans import jobs
 from starmart.plans import reference_audit_sql as aref
 from starmart.plans import reference_history_sql as href
+from starmart.plans import reference_sales_sql as sref
 from starmart.plans import reference_sql as ref
 from starmart.plans.warehouse import PRODUCT_VERSIONS, Warehouse
 from starmart.sources import files
@@ -34,6 +35,11 @@ def _history_lookup(spark, root):
     return jobs.scd_history_lookup(spark, root, ids, AS_OF)
 
 
+def _full_extract(spark, root):
+    extract = jobs.scd2_apply_changes(spark, root, AS_OF).where(F.col("current_flag") == "Y")
+    return jobs.scd2_apply_full_extract(spark, root, extract, "2024-07-01", AS_OF)
+
+
 CASES = {
     "stage_orders": (jobs.stage_orders, ref.ORDER_STAGING),
     "stage_products": (jobs.stage_products, ref.PRODUCT_STAGING),
@@ -85,6 +91,11 @@ CASES = {
     "lead_conversion_by_origin": (jobs.lead_conversion_by_origin, ref.LEAD_CONVERSION_BY_ORIGIN),
     "sales_rep_deal_counts": (jobs.sales_rep_deal_counts, ref.SALES_REP_DEAL_COUNTS),
     "unsold_products": (jobs.unsold_products, ref.UNSOLD_PRODUCTS),
+    "won_lead_sales": (jobs.won_lead_sales, sref.WON_LEAD_SALES),
+    "review_scores_by_seller_state": (jobs.review_scores_by_seller_state, sref.REVIEW_SCORES_BY_SELLER_STATE),
+    "customer_return_cohorts": (jobs.customer_return_cohorts, sref.CUSTOMER_RETURN_COHORTS),
+    "order_payment_reconciliation": (jobs.order_payment_reconciliation, sref.ORDER_PAYMENT_RECONCILIATION),
+    "scd2_apply_full_extract": (_full_extract, sref.SCD2_APPLY_FULL_EXTRACT),
     "scd2_apply_changes": (lambda s, r: jobs.scd2_apply_changes(s, r, AS_OF), href.SCD2_APPLY_CHANGES),
     "scd2_replace_version": (_replace_version, href.SCD2_REPLACE_VERSION),
     "scd3_apply_changes": (jobs.scd3_apply_changes, href.SCD3_APPLY_CHANGES),
@@ -120,6 +131,11 @@ ODD_CASES = (
     "check_primary_keys",
     "profile_nulls",
     "delivery_delay_by_state",
+    "won_lead_sales",
+    "review_scores_by_seller_state",
+    "customer_return_cohorts",
+    "order_payment_reconciliation",
+    "scd2_apply_full_extract",
 )
 
 

@@ -6,8 +6,9 @@ import os
 
 import pytest
 
-from oracle import assert_same_rows
+from oracle import assert_same_rows, duck
 from starmart.plans import jobs, reports
+from starmart.plans.reference_sales_sql import DASHBOARD_SALES_CUBE
 from starmart.plans.warehouse import StoredWarehouse
 
 
@@ -27,6 +28,11 @@ def test_reports_on_stored_tables_equal_those_from_the_sources(spark, built):
     assert_same_rows(cities.collect(), jobs.top_cities_from_sources(spark, root).collect())
 
 
+def test_sales_cube_of_stored_tables_equals_its_reference(spark, built):
+    root, out = built
+    assert_same_rows(jobs.dashboard_sales_cube(spark, out).collect(), duck(root).execute(DASHBOARD_SALES_CUBE).fetchall())
+
+
 def test_stored_staging_is_pruned_and_small_dimensions_are_broadcast(spark, built):
     stored = StoredWarehouse(spark, built[1])
     joined = stored.fact_order.join(stored.dim_customer_location, "customer_location_id").select("order_id", "customer_city")
@@ -40,4 +46,4 @@ def test_stored_staging_is_pruned_and_small_dimensions_are_broadcast(spark, buil
 def test_unfinished_build_is_refused(spark, tmp_path):
     spark.range(1).write.parquet(str(tmp_path / "half" / "dim_order"))
     with pytest.raises(ValueError, match="no finished warehouse"):
-        StoredWarehouse(spark, str(tmp_path / "half"))
+        jobs.dashboard_sales_cube(spark, str(tmp_path / "half"))
