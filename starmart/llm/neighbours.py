@@ -63,7 +63,9 @@ def _search(ids: np.ndarray, x: np.ndarray, query_ids: np.ndarray, q: np.ndarray
     planes = np.random.default_rng(SEED).standard_normal((x.shape[1] + 1, TREES * BITS))
     codes = _codes(np.c_[x, np.sqrt(norms.max() - norms)], planes)
     order = np.argsort(codes, axis=1, kind="stable")
-    low, high = _ranges(np.take_along_axis(codes, order, 1), _codes(np.c_[q, np.zeros(len(q))], planes), share * len(x))
+    # So many rows under all prefixes leave more than ``count`` under one of them, unless there are fewer.
+    wanted = max(share * len(x), TREES * (count + 1))
+    low, high = _ranges(np.take_along_axis(codes, order, 1), _codes(np.c_[q, np.zeros(len(q))], planes), wanted)
     found = []
     for n in range(len(q)):
         mark = np.zeros(len(x), bool)
