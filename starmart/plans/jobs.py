@@ -17,7 +17,7 @@ from starmart.operators import quality
 from starmart.operators.dimensions import append_members, keyed_dimension
 from starmart.operators.keys import max_key
 from starmart.operators.scd import apply_extract, replace_version, version_as_of, versions_of
-from starmart.plans import audits, history, increments, reports, sales, staging
+from starmart.plans import audits, history, increments, reports, sales, staging, versioned_facts, wording
 from starmart.plans.exports import export_staging
 from starmart.plans.warehouse import (
     FOREIGN_KEYS,
@@ -349,6 +349,24 @@ def order_payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return reports.order_payment_reconciliation(files.read_sources(spark, root, tables))
 
 
+def fact_order_product_versions(spark: SparkSession, root: str, product_history: DataFrame, as_of: Day = None) -> DataFrame:
+    """The order fact with the product version of each purchase day; checked against its dimensions, then stored."""
+    w = _wh(spark, root, as_of, keep_facts=True)
+    fact = materialise(versioned_facts.fact_order_versions(w, product_history))
+    return store(spark, fact, "fact_order_versions", versioned_facts.foreign_key_findings(w, fact, product_history))
+
+
+def conform_city_names(spark: SparkSession, root: str) -> DataFrame:
+    src = files.read_sources(spark, root, ("buyers", "merchants"))
+    return wording.conform_city_names(src["buyers"], src["merchants"])
+
+
+def complaint_words_by_category(spark: SparkSession, root: str, low: int = sales.LOW_SCORE) -> DataFrame:
+    src = files.read_sources(spark, root, staging.ORDER_SOURCES + staging.PRODUCT_SOURCES + ("order_reviews",))
+    rows = staging.enrich_order_products(staging.stage_orders(src), staging.stage_products(src))
+    return wording.complaint_words_by_category(rows, src["order_reviews"], low)
+
+
 def dashboard_sales_cube(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """The sales cube of a stored warehouse, stored as a table; an unfinished warehouse is refused."""
     return store(spark, sales.sales_cube(StoredWarehouse(spark, warehouse_dir)), "sales_cube")

@@ -12,7 +12,7 @@ from starmart.plans.reference_sql import PRODUCT_COLUMNS, over_warehouse
 ATTRS = ", ".join(PRODUCT_COLUMNS[1:])
 ALL_COLS = f"product_unique_id, product_id, {ATTRS}, current_flag, rowstartdate, rowenddate, change_seq"
 
-_SCD2_TABLES = f"""SELECT {ALL_COLS} FROM (
+PRODUCT_HISTORY = f"""SELECT {ALL_COLS} FROM (
   SELECT v.*, CASE WHEN lead(rowstartdate) OVER w IS NULL THEN 'Y' ELSE 'N' END AS current_flag,
     COALESCE(lead(rowstartdate) OVER w, DATE '9999-12-31') AS rowenddate
   FROM (
@@ -35,7 +35,7 @@ _SCD2_TABLES = f"""SELECT {ALL_COLS} FROM (
 
 
 def over_history(body: str) -> str:
-    return over_warehouse(body, fact=False, product_history=_SCD2_TABLES)
+    return over_warehouse(body, fact=False, product_history=PRODUCT_HISTORY)
 
 
 SCD2_APPLY_CHANGES = over_history("SELECT * FROM product_history")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from starmart.plans.reference_history_sql import SCD2_APPLY_CHANGES, over_history
+from starmart.plans.reference_history_sql import PRODUCT_HISTORY, SCD2_APPLY_CHANGES, over_history
 from starmart.plans.reference_sql import FACT_MARKETING_BODY, PRODUCT_COLUMNS, money_sum, over_warehouse, staging_query
 
 DELIVERED_LINES = """SELECT DISTINCT f.order_id, f.order_item_id, f.seller_id, f.price, f.customer_id, f.customer_location_id,
@@ -85,3 +85,30 @@ FROM different"""
 SCD2_LOAD_CHANGE_FILE = SCD2_APPLY_CHANGES.replace(
     "FROM product_changes)", "FROM product_changes WHERE change_id % 10 > 1)"
 )
+
+# The history is moved back by 730 days, so that its changes fall among the purchases.
+FACT_ORDER_PRODUCT_VERSIONS = over_warehouse(
+    """, moved AS (
+  SELECT * REPLACE (rowstartdate - 730 AS rowstartdate,
+    CASE WHEN rowenddate = DATE '9999-12-31' THEN rowenddate ELSE rowenddate - 730 END AS rowenddate)
+  FROM product_history),
+lasting AS (
+  SELECT *, CASE WHEN row_number() OVER (PARTITION BY product_id ORDER BY rowstartdate, change_seq) = 1
+    THEN DATE '0001-01-01' ELSE rowstartdate END AS valid_from
+  FROM moved WHERE rowstartdate < rowenddate)
+SELECT f.* REPLACE (v.product_unique_id AS product_unique_id, v.product_photos_qty AS product_photos_qty,
+    v.product_weight_g AS product_weight_g, v.product_length_cm AS product_length_cm,
+    v.product_height_cm AS product_height_cm, v.product_width_cm AS product_width_cm),
+  v.product_id, v.rowstartdate, v.change_seq
+FROM fact_order f
+JOIN dim_products d ON d.product_unique_id = f.product_unique_id
+JOIN dim_time t ON t.time_id = f.time_id
+JOIN lasting v ON v.product_id = d.product_id AND v.valid_from <= CAST(t.order_purchase_timestamp AS DATE)
+  AND CAST(t.order_purchase_timestamp AS DATE) < v.rowenddate
+UNION ALL BY NAME
+SELECT product_unique_id, product_photos_qty, product_weight_g, product_length_cm, product_height_cm, product_width_cm,
+  product_id, rowstartdate, change_seq
+FROM moved WHERE current_flag = 'Y' AND product_id NOT IN (
+  SELECT d.product_id FROM fact_order f JOIN dim_products d USING (product_unique_id) WHERE f.order_id IS NOT NULL)""",
+    product_history=PRODUCT_HISTORY,
+)
