@@ -386,8 +386,25 @@ CONTENTS = "contents"
 # One row per table that a later load extended. A load counts once its rows are in this log.
 LOADS = "loads"
 LOAD_SCHEMA = "load_number int, table_name string, folder string, row_count long"
-# Products that the fact lists as never sold although a later load sold them.
+# What a load takes back from earlier loads: a table of keys and the load's number, by name. Rows are
+# hidden when read and never rewritten.
+REPLACED_ORDERS = "replaced_orders"
+UNUSED_TIMES = "unused_times"
 SOLD_SINCE = "sold_since"
+TAKEN_BACK = {
+    "order_staging": (REPLACED_ORDERS, "order_id"),
+    "temp_order": (REPLACED_ORDERS, "order_id"),
+    "dim_order": (REPLACED_ORDERS, "order_id"),
+    "fact_order": (REPLACED_ORDERS, "order_id"),
+    "fact_cum_order": (REPLACED_ORDERS, "order_id"),
+    "dim_time": (UNUSED_TIMES, "time_id"),
+}
+
+
+def without(rows: DataFrame, taken_back: DataFrame, key: str) -> DataFrame:
+    """``rows`` less those of earlier loads whose ``key`` a later load took back."""
+    taken = taken_back.select(F.col(key).alias("_taken"), F.col("load_number").alias("_by"))
+    return rows.join(taken, (F.col(key) == F.col("_taken")) & (F.col("load_number") < F.col("_by")), "left_anti")
 
 
 class StoredWarehouse:
@@ -419,16 +436,20 @@ class StoredWarehouse:
     def table(self, name: str, load_number: bool = False) -> DataFrame:
         """The rows of a table. With ``load_number`` a column of that name tells which load added them."""
         rows = self.spark.read.parquet(f"{self.path}/{name}", *self._added(name))
+        columns = rows.columns
+        folder = F.regexp_extract("_metadata.file_path", rf"/load-(\d+)-[0-9a-f]+/{name}/[^/]*$", 1)
+        numbered = rows.withColumn("load_number", F.coalesce(F.nullif(folder, F.lit("")), F.lit("1")).cast("int"))
+        kind, key = TAKEN_BACK.get(name, (None, None))
+        taken_back = self._added(kind)
+        sold_since = self._added(SOLD_SINCE) if name == "fact_order" else []
+        if taken_back:
+            numbered = without(numbered, self.spark.read.parquet(*taken_back), key)
+        if sold_since:
+            sold, never_sold = (numbered.where(c) for c in ("order_id IS NOT NULL", "order_id IS NULL"))
+            numbered = sold.unionByName(without(never_sold, self.spark.read.parquet(*sold_since), "product_unique_id"))
         if load_number:
-            folder = F.regexp_extract("_metadata.file_path", rf"/load-(\d+)-[0-9a-f]+/{name}/[^/]*$", 1)
-            rows = rows.withColumn("load_number", F.coalesce(F.nullif(folder, F.lit("")), F.lit("1")).cast("int"))
-        sold_since = self._added(SOLD_SINCE)
-        if name != "fact_order" or not sold_since:
-            return rows
-        never_sold = rows.where(F.col("order_id").isNull()).join(
-            self.spark.read.parquet(*sold_since), "product_unique_id", "left_anti"
-        )
-        return rows.where(F.col("order_id").isNotNull()).unionByName(never_sold)
+            return numbered
+        return numbered.select(*columns) if taken_back or sold_since else rows
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in TABLE_ORDER:
