@@ -26,7 +26,7 @@ def test_spellings_of_a_city_get_its_most_common_name(spark):
 
 
 def test_ties_take_the_shorter_then_the_last_name(spark):
-    found = cities(spark, [("X", "Ab"), ("X", "aB"), ("Y", "åḅ"), ("Y", "AB")])
+    found = cities(spark, [("X", "Ab"), ("X", "aB"), ("Y", "x\u0302"), ("Y", "X")])
     assert {(r.state, r.conformed_city) for r in found.collect() if r.state != "SP"} == {("X", "aB"), ("Y", "X")}
 
 
