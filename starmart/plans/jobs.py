@@ -17,7 +17,7 @@ from starmart.operators import quality
 from starmart.operators.dimensions import append_members, keyed_dimension
 from starmart.operators.keys import max_key
 from starmart.operators.scd import apply_extract, replace_version, version_as_of, versions_of
-from starmart.plans import audits, history, increments, reports, sales, staging, versioned_facts, wording
+from starmart.plans import audits, baskets, history, increments, reports, sales, staging, versioned_facts, wording
 from starmart.plans.exports import export_staging
 from starmart.plans.warehouse import (
     FOREIGN_KEYS,
@@ -361,6 +361,10 @@ def conform_city_names(spark: SparkSession, root: str) -> DataFrame:
     return wording.conform_city_names(src["buyers"], src["merchants"])
 
 
+def products_bought_together(spark: SparkSession, root: str, least: int = baskets.LEAST_ORDERS) -> DataFrame:
+    return baskets.products_bought_together(_order_rows(spark, root), least)
+
+
 def complaint_words_by_category(spark: SparkSession, root: str, low: int = sales.LOW_SCORE) -> DataFrame:
     src = files.read_sources(spark, root, staging.ORDER_SOURCES + staging.PRODUCT_SOURCES + ("order_reviews",))
     rows = staging.enrich_order_products(staging.stage_orders(src), staging.stage_products(src))

@@ -112,3 +112,14 @@ FROM moved WHERE current_flag = 'Y' AND product_id NOT IN (
   SELECT d.product_id FROM fact_order f JOIN dim_products d USING (product_unique_id) WHERE f.order_id IS NOT NULL)""",
     product_history=PRODUCT_HISTORY,
 )
+
+PRODUCTS_BOUGHT_TOGETHER = staging_query(
+    """, held AS (SELECT DISTINCT order_id, product_id FROM order_staging),
+counts AS (SELECT product_id, COUNT(*) AS orders FROM held GROUP BY 1)
+SELECT a.product_id, b.product_id AS other_product_id, COUNT(*) AS orders_together,
+  COUNT(*) / MAX(p.orders) AS confidence,
+  COUNT(*) / MAX(p.orders) / (MAX(q.orders) / (SELECT COUNT(DISTINCT order_id) FROM held)) AS lift
+FROM held a JOIN held b ON b.order_id = a.order_id AND b.product_id <> a.product_id
+JOIN counts p ON p.product_id = a.product_id JOIN counts q ON q.product_id = b.product_id
+GROUP BY 1, 2 HAVING COUNT(*) >= 2"""
+)

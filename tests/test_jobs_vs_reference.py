@@ -92,6 +92,7 @@ CASES = {
     "sales_rep_deal_counts": (jobs.sales_rep_deal_counts, ref.SALES_REP_DEAL_COUNTS),
     "unsold_products": (jobs.unsold_products, ref.UNSOLD_PRODUCTS),
     "won_lead_sales": (jobs.won_lead_sales, sref.WON_LEAD_SALES),
+    "products_bought_together": (jobs.products_bought_together, sref.PRODUCTS_BOUGHT_TOGETHER),
     "review_scores_by_seller_state": (jobs.review_scores_by_seller_state, sref.REVIEW_SCORES_BY_SELLER_STATE),
     "customer_return_cohorts": (jobs.customer_return_cohorts, sref.CUSTOMER_RETURN_COHORTS),
     "order_payment_reconciliation": (jobs.order_payment_reconciliation, sref.ORDER_PAYMENT_RECONCILIATION),
@@ -131,6 +132,7 @@ ODD_CASES = (
     "check_primary_keys",
     "profile_nulls",
     "delivery_delay_by_state",
+    "products_bought_together",
     "won_lead_sales",
     "review_scores_by_seller_state",
     "customer_return_cohorts",
