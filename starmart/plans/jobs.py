@@ -17,7 +17,7 @@ from starmart.operators import quality
 from starmart.operators.dimensions import append_members, keyed_dimension
 from starmart.operators.keys import max_key
 from starmart.operators.scd import apply_extract, replace_version, version_as_of, versions_of
-from starmart.plans import audits, baskets, history, increments, reports, sales, staging, versioned_facts, wording
+from starmart.plans import audits, baskets, delivery_risk, history, increments, reports, sales, staging, versioned_facts, wording
 from starmart.plans.exports import export_staging
 from starmart.plans.warehouse import (
     FOREIGN_KEYS,
@@ -376,6 +376,11 @@ def dashboard_sales_cube(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return store(spark, sales.sales_cube(StoredWarehouse(spark, warehouse_dir)), "sales_cube")
 
 
+def late_delivery_risk(spark: SparkSession, root: str, day: Day = None) -> DataFrame:
+    """The chance that each order placed on or after ``day`` arrives late, learned from those delivered before."""
+    return delivery_risk.late_delivery_risk(files.read_sources(spark, root, delivery_risk.SOURCES), history.default_day(day))
+
+
 def append_orders(spark: SparkSession, root: str, warehouse_dir: str, as_of: Day = None) -> DataFrame:
     """Add the orders under ``root`` that the stored warehouse lacks; returns the order fact with load numbers."""
     src = files.read_sources(spark, root, WAREHOUSE_SOURCES)
