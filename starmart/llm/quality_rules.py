@@ -16,12 +16,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.tables import WORD, read_table
+from starmart.llm.tables import WORD, read_table, store
 
 PHRASE = 3
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
+# The sample that decides the order of the rules leaves out longer texts, so that its size is bounded.
 SAMPLE_ROWS = 1000
+SAMPLE_CHARS = 20_000
+SAMPLE_COPIES = 10
+LEAST_SECONDS = 0.001
 
 
 @dataclass(frozen=True)
@@ -125,20 +129,32 @@ def base_failed() -> Column:
 def order_rules(docs: DataFrame, rules: Sequence[Rule], sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
     """Sort rules by rejections per second, both measured on the first ``sample_rows`` rows of ``docs``.
 
-    ``docs`` must hold the measures. Rules that reject nothing in the sample come last, cheapest
-    first. The sample decides only the order, so its bias cannot change a verdict.
+    ``docs`` must hold the measures. Each rule runs over several copies of the sample, and the time of a
+    rule that does nothing is taken off, so that starting a job doesn't count. Rules that reject nothing
+    in the sample come last, cheapest first. The sample decides only the order, never a verdict.
     """
-    sample = docs.limit(sample_rows).persist()
-    try:
-        sample.count()
-        ranked = []
-        for rule in rules:
+    # Collecting a limit reads only as many partitions as it needs.
+    rows = docs.limit(sample_rows).collect()
+    if not rows or len(rules) < 2:
+        return list(rules)
+    sample = store(docs.sparkSession.createDataFrame(rows, docs.schema, verifySchema=False).coalesce(1), "rule-sample")
+    copies = sample.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.lit(SAMPLE_COPIES))))
+
+    def measured(rejects: Column) -> tuple[int, float]:
+        counted, times = copies.agg(F.count_if(rejects)), []
+        # The first run also compiles the rule.
+        for _ in range(3):
             started = time.perf_counter()
-            rejected = sample.agg(F.count_if(rule.rejects)).first()[0]
-            seconds = time.perf_counter() - started
-            ranked.append((-rejected / seconds, seconds, rule))
-    finally:
-        sample.unpersist()
+            rejected = counted.first()[0]
+            times.append(time.perf_counter() - started)
+        return rejected, min(times)
+
+    _, idle = measured(F.col("__copy") < 0)
+    ranked = []
+    for rule in rules:
+        rejected, seconds = measured(rule.rejects)
+        seconds = max(seconds - idle, LEAST_SECONDS)
+        ranked.append((-rejected / seconds, seconds, rule))
     return [rule for _, _, rule in sorted(ranked, key=lambda x: x[:2])]
 
 
@@ -159,9 +175,8 @@ def apply_rules(docs: DataFrame, text: str = "text", rules: Sequence[Rule] | Non
     gives an empty table. A rule whose condition is NULL does not reject.
     """
     rules = default_rules(text) if rules is None else list(rules)
-    measured = measure(docs, text)
-    ordered = order_rules(measured, rules)
-    return measured.withColumn("base_failed", base_failed()).withColumn(
+    ordered = order_rules(measure(docs.where(F.length(text) <= SAMPLE_CHARS), text), rules)
+    return measure(docs, text).withColumn("base_failed", base_failed()).withColumn(
         "kept", F.when(F.col("base_failed"), F.lit(False)).otherwise(first_rejection(ordered).isNull())
     )
 
