@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.tables import map_rows, read_table, text_bytes
 
+SAMPLE_BYTES = 200_000
 SAMPLE_TEXTS = 400
 MADE_UP = 400
 KINDS = ("assign", "access", "hex", "tagged")
@@ -274,8 +275,9 @@ def fit_tagger(docs: DataFrame, text: str = "text", sample: int = SAMPLE_TEXTS)
 
     windows = []
     for part in (docs.where(hint), docs.where(~hint)):
-        rows = part.select(text_bytes(text)).limit(sample)
-        windows += map_rows(rows, make, "kind bigint, ids array<bigint>, tags array<bigint>").collect()
+        # The limit comes last: collecting it then reads only as many partitions as it needs.
+        found = map_rows(part.select(text_bytes(text)), make, "kind bigint, ids array<bigint>, tags array<bigint>", SAMPLE_BYTES)
+        windows += found.limit(sample).collect()
     windows = [tuple(w) for w in windows if len(w.ids) == WINDOW]
     around = [ids for _, ids, tags in windows if not any(tags)] or [ids for _, ids, _ in windows]
     if not around:
