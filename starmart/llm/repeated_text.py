@@ -2,7 +2,7 @@
 
 Every window of LENGTH bytes belongs to the rarest-looking short string inside it (its anchor, the
 least hash), so equal windows have equal anchors, and only places with the same anchor need to meet.
-There a Burrows-Wheeler transform of their surroundings is extended backwards from the empty string,
+Where their surroundings differ, they are split once more by the bytes beside the anchor. There a Burrows-Wheeler transform of their surroundings is extended backwards from the empty string,
 breadth first: each step finds the places where sorted suffixes stop sharing one more byte. After
 LENGTH steps the suffixes that were never parted share at least LENGTH bytes.
 """
@@ -25,6 +25,8 @@ LENGTH = 100
 ANCHOR = 48
 CHUNK_BYTES = 4_000_000
 WIDE = 64
+# Windows are split by the depth of their anchor, this many depths together.
+DEPTHS = 14
 
 
 def _anchor_hashes(text: np.ndarray) -> np.ndarray:
@@ -39,10 +41,10 @@ def _anchor_hashes(text: np.ndarray) -> np.ndarray:
     return h
 
 
-def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hash of every anchor of a text, and the first and last window start that belong to it."""
+def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The hash and place of every anchor of a text, and the first and last window start that belong to it."""
     if len(text) < LENGTH:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return (np.zeros(0, np.int64),) * 4
     h = _anchor_hashes(np.frombuffer(text, np.uint8))
     least, at, width, total = h, np.arange(len(h)), 1, LENGTH - ANCHOR + 1
     while width < total:
@@ -52,7 +54,21 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         least, at = np.where(left, least[:-step], least[step:]), np.where(left, at[:-step], at[step:])
         width += step
     first = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
-    return h[at[first]].view(np.int64), first, np.r_[first[1:], len(at)] - 1
+    return h[at[first]].view(np.int64), at[first], first, np.r_[first[1:], len(at)] - 1
+
+
+def split_windows(text: bytes, at: int, first: int, last: int) -> Iterator[tuple[int, int, int]]:
+    """The windows of the anchor at ``at`` by how deep it lies in them, as (key, first, last).
+
+    Windows in which it lies about as deep share more than the anchor: all bytes that each of them
+    covers. The key stands for these, so equal windows have equal keys, and places around a
+    common line meet only if they agree beyond it.
+    """
+    for depth in range(0, LENGTH - ANCHOR + 1, DEPTHS):
+        a, b = max(first, at - depth - DEPTHS + 1), min(last, at - depth)
+        if a <= b:
+            shared = text[at - depth : at - depth - DEPTHS + 1 + LENGTH]
+            yield xxhash.xxh64_intdigest(shared, depth) - 2**63, a, b
 
 
 def _sorted_suffixes(text: np.ndarray) -> np.ndarray:
@@ -128,7 +144,7 @@ def _later_windows(slices: list[bytes]) -> Iterator[tuple[int, int, int]]:
 
 
 def _find_repeats(rows: Iterator[tuple]) -> Iterator[tuple]:
-    """Windows to remove, as (doc_id, mark, first, last), from slices sorted by anchor and place."""
+    """Windows to remove, as (doc_id, mark, first, last), from slices sorted by key and place."""
     held: list[tuple] = []
     size = 0
 
@@ -137,16 +153,16 @@ def _find_repeats(rows: Iterator[tuple]) -> Iterator[tuple]:
             doc_id, mark, start, _ = held[n]
             yield doc_id, mark, start + first, start + last
 
-    anchor, group = None, {}
-    for hash_, doc_id, mark, start, piece in _ended(rows):
-        if hash_ != anchor:
+    current, group = None, {}
+    for key, doc_id, mark, start, piece in _ended(rows):
+        if key != current:
             if len(group) > 1:
                 held += [(*place, text) for text, place in group.items()]
                 size += sum(map(len, group))
             if size > CHUNK_BYTES or piece is None:
                 yield from close()
                 held, size = [], 0
-            anchor, group = hash_, {}
+            current, group = key, {}
         if piece is None:
             return
         known = group.setdefault(piece, (doc_id, mark, start))
@@ -167,13 +183,13 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
         texts = batch.column(2).to_pylist()
         found = [anchors(t) for t in texts]
         row = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]))
-        hashes, first, last = (np.concatenate(x) for x in zip(*found))
+        hashes, at, first, last = (np.concatenate(x) for x in zip(*found))
         digests = [
             xxhash.xxh64_intdigest(t[a:b]) - 2**63
-            for t, (_, starts, ends) in zip(texts, found)
+            for t, (_, _, starts, ends) in zip(texts, found)
             for a, b in zip(starts.tolist(), (ends + LENGTH).tolist())
         ]
-        return [batch.column(0).take(row), batch.column(1).take(row), hashes, first << 24 | last - first, digests]
+        return [batch.column(0).take(row), batch.column(1).take(row), hashes, first << 16 | at - first << 8 | last - first, digests]
 
     names = "doc_id mark anchor span digest".split()
     schema = f"doc_id {kind}, mark bigint, anchor bigint, span bigint"
@@ -221,23 +237,24 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     places_type = to_arrow_type(docs.schema["doc_id"].dataType)
     dealt = places.repartition("anchor").sortWithinPartitions("anchor", F.col("doc_id").asc_nulls_last(), "mark", "span")
     found = store(dealt.mapInArrow(settle, f"{schema}, settled boolean"), "places")
-    shared = found.where("not settled").groupBy("doc_id", "mark").agg(F.collect_set(F.struct("anchor", "span")).alias("spans"))
+    shared = found.where("not settled").groupBy("doc_id", "mark").agg(F.collect_set("span").alias("spans"))
     near = docs.join(shared.withColumnRenamed("doc_id", "__id"), (F.col("doc_id").eqNullSafe(F.col("__id"))) & (docs["mark"] == shared["mark"]))
 
     def cut(batch: pa.RecordBatch) -> list:
-        row, hashes, starts, pieces = [], [], [], []
+        row, keys, starts, pieces = [], [], [], []
         for n, (spans, text) in enumerate(zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())):
             for span in spans:
-                first, more = span["span"] >> 24, span["span"] & (1 << 24) - 1
-                row.append(n), hashes.append(span["anchor"]), starts.append(first)
-                pieces.append(text[first : first + more + LENGTH])
+                first, at, more = span >> 16, span >> 8 & 255, span & 255
+                for key, a, b in split_windows(text, first + at, first, first + more):
+                    row.append(n), keys.append(key), starts.append(a)
+                    pieces.append(text[a : b + LENGTH])
         at = pa.array(row, pa.int64())
-        return [hashes, batch.column(0).take(at), batch.column(1).take(at), starts, pa.array(pieces, pa.binary())]
+        return [pa.array(keys, pa.int64()), batch.column(0).take(at), batch.column(1).take(at), starts, pa.array(pieces, pa.binary())]
 
     slices = map_rows(
         near.select("doc_id", docs["mark"], "spans", "text"),
         cut,
-        f"anchor bigint, doc_id {kind}, mark bigint, first bigint, piece binary",
+        f"key bigint, doc_id {kind}, mark bigint, first bigint, piece binary",
         CHUNK_BYTES,
     )
 
@@ -246,9 +263,9 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
         while rows := [row for _, row in zip(range(100_000), found)]:
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64() if n else places_type) for n, c in enumerate(zip(*rows))], ["doc_id", "mark", "first", "last"])
 
-    ordered = slices.repartition("anchor").sortWithinPartitions("anchor", F.col("doc_id").asc_nulls_last(), "mark", "first")
-    start = F.shiftright("span", 24)
-    copies = found.where("settled").select("doc_id", "mark", start.alias("first"), (start + F.col("span").bitwiseAND(2**24 - 1)).alias("last"))
+    ordered = slices.repartition("key").sortWithinPartitions("key", F.col("doc_id").asc_nulls_last(), "mark", "first")
+    start = F.shiftright("span", 16)
+    copies = found.where("settled").select("doc_id", "mark", start.alias("first"), (start + F.col("span").bitwiseAND(255)).alias("last"))
     windows = ordered.mapInArrow(compare, f"doc_id {kind}, mark bigint, first bigint, last bigint").unionByName(copies)
     return windows.groupBy("doc_id", "mark").agg(F.collect_set(F.struct("first", "last")).alias("windows"))
 
