@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import pytest
+from starmart.plans.sales import sales_cube
 from starmart.plans.warehouse import WAREHOUSE_SOURCES, Warehouse
 from starmart.sources.schemas import SOURCES
 
@@ -26,3 +27,8 @@ def test_whole_order_rows_move_once_besides_the_places(warehouse, capsys):
     moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
     whole = [columns for columns in moved if "seller_id#" in columns and "shipping_limit_date#" in columns]
     assert moved and len(whole) <= 3
+
+
+def test_the_cube_does_not_repeat_orders_for_each_subtotal(warehouse, capsys):
+    sales_cube(warehouse).explain("formatted")
+    assert "Expand" not in capsys.readouterr().out
