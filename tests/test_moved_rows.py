@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import re
+import uuid
 
 import pytest
+from pyspark.sql import functions as F
+
+from starmart.plans.exports import export_staging, round_trip_equal
 from starmart.plans.sales import sales_cube
 from starmart.plans.warehouse import WAREHOUSE_SOURCES, Warehouse
 from starmart.sources.schemas import SOURCES
@@ -32,3 +36,24 @@ def test_whole_order_rows_move_once_besides_the_places(warehouse, capsys):
 def test_the_cube_does_not_repeat_orders_for_each_subtotal(warehouse, capsys):
     sales_cube(warehouse).explain("formatted")
     assert "Expand" not in capsys.readouterr().out
+
+
+def test_an_exported_table_is_computed_once(spark, tmp_path):
+    new_id = F.udf(lambda: uuid.uuid4().hex).asNondeterministic()
+    table = spark.range(5).select("id", new_id().alias("load_id"))
+    assert export_staging(spark, {"ids": table}, str(tmp_path / "out")).first().round_trip_equal
+
+
+@pytest.mark.parametrize(
+    "loaded, equal",
+    [
+        ([("b", None), ("a", 1.5), ("a", 1.5)], True),
+        ([("b", None), ("a", 1.5)], False),
+        ([("b", None), ("b", None), ("a", 1.5)], False),
+        ([(None, None), ("a", 1.5), ("a", 1.5)], False),
+        ([("b", 0.1), ("a", 1.5), ("a", 1.5)], False),
+    ],
+)
+def test_a_round_trip_keeps_every_row_as_often(spark, loaded, equal):
+    written = spark.createDataFrame([("a", 1.5), ("a", 1.5), ("b", None)], "name string, price double")
+    assert round_trip_equal(written, spark.createDataFrame(loaded, "name string, price double")) is equal
