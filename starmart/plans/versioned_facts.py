@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.functions.compact import pack_ids, unpack_ids
 from starmart.operators import quality
 from starmart.plans.warehouse import FACT_MEASURES, FACT_ORDER_COLUMNS, FOREIGN_KEYS, Warehouse
 
@@ -38,10 +39,10 @@ def fact_order_versions(w: Warehouse, history: DataFrame) -> DataFrame:
     """
     products = w.dim_products.select("product_unique_id", "product_id")
     days = w.dim_time.select("time_id", F.to_date("order_purchase_timestamp").alias("day"))
-    sold = w.fact_order.where(F.col("order_id").isNotNull()).drop(*FACT_MEASURES)
+    sold = pack_ids(w.fact_order.where(F.col("order_id").isNotNull()).drop(*FACT_MEASURES))
     sold = sold.join(products, "product_unique_id").drop("product_unique_id").join(days, "time_id")
     columns = [*FACT_ORDER_COLUMNS, "product_id", "rowstartdate", "change_seq"]
-    sales = sold.join(versions_on(history, sold), ["product_id", "day"]).select(*columns)
+    sales = unpack_ids(sold.join(versions_on(history, sold), ["product_id", "day"]).select(*columns))
     current = history.where(F.col("current_flag") == "Y").select("product_id", *VERSION_COLUMNS)
     unsold = current.join(sold.select("product_id").distinct(), "product_id", "left_anti")
     return sales.unionByName(unsold, allowMissingColumns=True)
