@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from starmart.functions.compact import pack_ids, unpack_ids
 from starmart.operators import quality
-from starmart.plans.warehouse import FACT_MEASURES, FACT_ORDER_COLUMNS, FOREIGN_KEYS, Warehouse
+from starmart.plans.warehouse import FACT_MEASURES, FOREIGN_KEYS, ROW, Warehouse
+from starmart.sources.storage import materialise
 
 VERSION_COLUMNS = ["product_unique_id", *FACT_MEASURES, "rowstartdate", "change_seq"]
 
@@ -37,15 +38,16 @@ def fact_order_versions(w: Warehouse, history: DataFrame) -> DataFrame:
     Columns are those of the order fact, then product_id, rowstartdate and change_seq of the version.
     Products of ``history`` without a sale add a row with their current version.
     """
-    products = w.dim_products.select("product_unique_id", "product_id")
-    days = w.dim_time.select("time_id", F.to_date("order_purchase_timestamp").alias("day"))
-    sold = pack_ids(w.fact_order.where(F.col("order_id").isNotNull()).drop(*FACT_MEASURES))
-    sold = sold.join(products, "product_unique_id").drop("product_unique_id").join(days, "time_id")
-    columns = [*FACT_ORDER_COLUMNS, "product_id", "rowstartdate", "change_seq"]
-    sales = unpack_ids(sold.join(versions_on(history, sold), ["product_id", "day"]).select(*columns))
+    history = pack_ids(history)
+    # Only row numbers, products and days meet the history; whole rows move once, as for the order fact.
+    day = F.to_date("order_purchase_timestamp").alias("day")
+    sold = materialise(pack_ids(w.sold_products(False, "order_purchase_timestamp").select(ROW, "product_id", day)))
+    valid = sold.join(versions_on(history, sold), ["product_id", "day"]).drop("day")
+    valid = valid.withColumnsRenamed({m: f"_p_{m}" for m in FACT_MEASURES})
+    sales = w.sales(valid, further=["product_id", "rowstartdate", "change_seq"])
     current = history.where(F.col("current_flag") == "Y").select("product_id", *VERSION_COLUMNS)
-    unsold = current.join(sold.select("product_id").distinct(), "product_id", "left_anti")
-    return sales.unionByName(unsold, allowMissingColumns=True)
+    unsold = current.join(pack_ids(sales.select("product_id")).distinct(), "product_id", "left_anti")
+    return sales.unionByName(unpack_ids(unsold), allowMissingColumns=True)
 
 
 def foreign_key_findings(w: Warehouse, fact: DataFrame, history: DataFrame) -> list[DataFrame]:

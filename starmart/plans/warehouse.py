@@ -15,7 +15,7 @@ staged order row of its seller.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 from pyspark.errors import AnalysisException
@@ -298,19 +298,26 @@ class Warehouse:
             products = products.where(F.col("current_flag") == "Y")
         return products.select("product_id", "product_unique_id", *[F.col(m).alias(f"_p_{m}") for m in FACT_MEASURES])
 
-    def _sales(self, literal: bool) -> DataFrame:
+    def sold_products(self, literal: bool = False, *columns: str) -> DataFrame:
+        """Row number, product_id, version and measures of each sale's product, with further ``columns`` of the row."""
+        measures = [f"_p_{m}" for m in FACT_MEASURES]
+        products = self._sellable(self.known("dim_products"), literal)
+        return lookup(self._enriched(ROW, "product_id", *columns), products, ["product_id"], ["product_unique_id", *measures])
+
+    def sales(self, sold: DataFrame, literal: bool = False, further: Sequence[str] = ()) -> DataFrame:
+        """Fact rows of the staged order rows; ``sold`` has each one's product version and measures by row number.
+
+        Columns in ``further``, of the staged rows or of ``sold``, follow those of the fact.
+        """
         rows = pack_ids(self.numbered_orders)
         rows = lookup(rows, self.known("dim_customer_location"), list(CUSTOMER_PLACE), ["customer_location_id"])
         rows = lookup(rows, self.known("dim_seller_location"), list(SELLER_PLACE), ["seller_location_id"])
-        measures = [f"_p_{m}" for m in FACT_MEASURES]
-        products = self._sellable(self.known("dim_products"), literal)
-        sold = lookup(self._enriched(ROW, "product_id"), products, ["product_id"], ["product_unique_id", *measures])
         rows = rows.join(self._row_keys_literal if literal else self._row_keys, ROW).join(sold.drop("product_id"), ROW)
-        rows = rows.select(*[F.col(f"_p_{c}").alias(c) if c in FACT_MEASURES else F.col(c) for c in FACT_ORDER_COLUMNS])
-        return self._fact(unpack_ids(rows))
+        columns = [F.col(f"_p_{c}").alias(c) if c in FACT_MEASURES else F.col(c) for c in FACT_ORDER_COLUMNS]
+        return self._fact(unpack_ids(rows.select(*columns, *further)))
 
     def _fact_order(self, literal: bool) -> DataFrame:
-        sold = self._sales(literal)
+        sold = self.sales(self.sold_products(literal), literal)
         # Only distinct products meet here, however often the popular ones were sold.
         products = self._sellable(self.dim_products, literal)
         unsold = products.join(sold.select("product_unique_id").distinct(), "product_unique_id", "left_anti").select(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starmart.plans.exports import export_staging, round_trip_equal
 from starmart.plans.sales import sales_cube
+from starmart.plans.versioned_facts import fact_order_versions
 from starmart.plans.warehouse import WAREHOUSE_SOURCES, Warehouse
 from starmart.sources.schemas import SOURCES
 
@@ -26,11 +27,20 @@ def warehouse(spark):
         spark.conf.set(name, value)
 
 
-def test_whole_order_rows_move_once_besides_the_places(warehouse, capsys):
-    warehouse.fact_order.explain("formatted")
+def whole_rows_moved(fact, capsys):
+    """How often the plan of ``fact`` moves whole order rows."""
+    fact.explain("formatted")
     moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
-    whole = [columns for columns in moved if "seller_id#" in columns and "shipping_limit_date#" in columns]
-    assert moved and len(whole) <= 3
+    assert moved
+    return sum("seller_id#" in columns and "shipping_limit_date#" in columns for columns in moved)
+
+
+def test_whole_order_rows_move_once_besides_the_places(warehouse, capsys):
+    assert whole_rows_moved(warehouse.fact_order, capsys) <= 3
+
+
+def test_product_versions_do_not_move_whole_order_rows_again(warehouse, capsys):
+    assert whole_rows_moved(fact_order_versions(warehouse, warehouse.dim_products), capsys) <= 3
 
 
 def test_the_cube_does_not_repeat_orders_for_each_subtotal(warehouse, capsys):
