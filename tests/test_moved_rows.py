@@ -8,6 +8,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.plans import jobs
 from starmart.plans.exports import export_staging, round_trip_equal
 from starmart.plans.sales import sales_cube
 from starmart.plans.versioned_facts import fact_order_versions
@@ -43,6 +44,11 @@ def test_product_versions_do_not_move_whole_order_rows_again(warehouse, capsys):
     assert whole_rows_moved(fact_order_versions(warehouse, warehouse.dim_products), capsys) <= 3
 
 
+def test_won_lead_sales_store_no_whole_fact(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(jobs.sales, "won_lead_sales", lambda w: w)
+    assert not jobs.won_lead_sales(spark, f"{data_dir}/sf0.001").keep_facts
+
+
 def test_the_cube_does_not_repeat_orders_for_each_subtotal(warehouse, capsys):
     sales_cube(warehouse).explain("formatted")
     assert "Expand" not in capsys.readouterr().out
