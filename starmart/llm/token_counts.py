@@ -21,6 +21,8 @@ from starmart.llm.tables import map_rows, read_table, text_bytes
 MODEL = "piece_bpe_32k.model"
 TOKEN_LIMIT = 4096
 KEPT_COUNTS = 500_000
+# Bytes of text split into words at a time; the words take many times the memory of the text.
+CHUNK_BYTES = 2_000_000
 NEVER = np.iinfo(np.int32).max
 SPACE = "▁"
 PRE_TOKEN = re.compile(r" *[^ ]+| +")
@@ -148,7 +150,7 @@ def count_tokens(docs: DataFrame, model_path: str, text: str = "text", limit: in
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, n_bytes bigint, n_tokens bigint, over_limit boolean"
-    return map_rows(docs.select("doc_id", text_bytes(text)), make, schema)
+    return map_rows(docs.select("doc_id", text_bytes(text)), make, schema, CHUNK_BYTES)
 
 
 def token_report(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
