@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starmart.plans import jobs
 from starmart.plans.exports import export_staging, round_trip_equal
+from starmart.plans.reports import delivered_rows
 from starmart.plans.sales import sales_cube
 from starmart.plans.versioned_facts import fact_order_versions
 from starmart.plans.warehouse import WAREHOUSE_SOURCES, Warehouse
@@ -44,6 +45,11 @@ def test_product_versions_do_not_move_whole_order_rows_again(warehouse, capsys):
     assert whole_rows_moved(fact_order_versions(warehouse, warehouse.dim_products), capsys) <= 3
 
 
+def test_an_order_has_each_payment_once_before_its_attributes_are_looked_up(warehouse, capsys):
+    delivered_rows(warehouse).explain("formatted")
+    assert re.search(r"Keys .*\btime_id#", capsys.readouterr().out)
+
+
 def test_won_lead_sales_store_no_whole_fact(spark, data_dir, monkeypatch):
     monkeypatch.setattr(jobs.sales, "won_lead_sales", lambda w: w)
     assert not jobs.won_lead_sales(spark, f"{data_dir}/sf0.001").keep_facts
