@@ -68,19 +68,28 @@ def apply_in_daily_batches(store: SnapshotStore, initial: DataFrame, changes: Da
     resumed run applies late changes too and goes on after an interruption. The new versions are
     keyed once, above the snapshot's largest key in (date, product, sequence) order, which gives
     every day's versions the keys that day-by-day numbering would. Each day then merges its
-    versions into the previous snapshot and stores the result. The loop runs over distinct change
+    versions into the previous snapshot and stores the result. Products without a change on any of
+    the days are stored once, for all of these snapshots. The loop runs over distinct change
     dates (bounded by the calendar, not by the data); a snapshot is numbered by its day, or after
     the last one where a late day follows it.
     """
     last = store.latest()
     if last is None:
         last = store.commit(maintain.INITIAL_BATCH, initial)
-    versions = keyed_versions(store.read(last), changes, PRODUCT_VERSIONS, by_date_first=True)
+    dim = store.read(last)
+    versions = keyed_versions(dim, changes, PRODUCT_VERSIONS, by_date_first=True)
     days = [r[0] for r in versions.select("rowstartdate").distinct().orderBy("rowstartdate").collect()]
+    if not days:
+        return dim
+    key = PRODUCT_VERSIONS.natural_key
+    changing = versions.select(key).distinct()
+    unchanged = store.share(dim.join(changing, key, "left_anti").select(*PRODUCT_VERSIONS.columns))
+    rows = dim.join(changing, key, "left_semi")
     for day in days:
         todays = versions.where(F.col("rowstartdate") == F.lit(day))
         number = max(day.toordinal(), last.batch_id + 1)
-        last = store.commit(number, merge_versions(store.read(last), todays, PRODUCT_VERSIONS))
+        last = store.commit(number, merge_versions(rows, todays, PRODUCT_VERSIONS), unchanged)
+        rows = store.read_own(last)
     return store.read(last)
 
 

@@ -1,7 +1,8 @@
-"""Versioned snapshots of a maintained table, one complete copy per applied batch.
+"""Versioned snapshots of a maintained table, one per applied batch.
 
 A snapshot is written to a folder of its own and then recorded in a small commit log (a
-Parquet table of batch id and folder). Readers take the latest logged batch, so a batch that
+Parquet table of batch id and folder). Rows that a series of batches leaves alone may lie in one
+folder that all of its snapshots share. Readers take the latest logged batch, so a batch that
 was interrupted before its log entry is invisible and is simply redone; a batch already in the
 log is skipped, which makes replays harmless. Nothing is overwritten or deleted.
 """
@@ -14,13 +15,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-LOG_SCHEMA = "batch_id long, path string"
+LOG_SCHEMA = "batch_id long, path string, shared string"
 
 
 @dataclass(frozen=True)
 class Snapshot:
     batch_id: int
     path: str
+    shared: str | None = None
 
 
 class SnapshotStore:
@@ -34,22 +36,32 @@ class SnapshotStore:
     def latest(self) -> Snapshot | None:
         try:
             log = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-            row = log.orderBy(F.col("batch_id").desc()).select("batch_id", "path").first()
+            row = log.orderBy(F.col("batch_id").desc()).first()
         except Exception as exc:  # the log folder does not exist before the first commit
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return None
             raise
-        return Snapshot(int(row.batch_id), row.path) if row else None
+        return Snapshot(int(row.batch_id), row.path, row.shared) if row else None
 
     def read(self, snap: Snapshot) -> DataFrame:
+        return self.spark.read.parquet(*[path for path in (snap.path, snap.shared) if path])
+
+    def read_own(self, snap: Snapshot) -> DataFrame:
+        """The rows of a snapshot without those that it shares with others."""
         return self.spark.read.parquet(snap.path)
 
-    def commit(self, batch_id: int, df: DataFrame) -> Snapshot:
+    def share(self, df: DataFrame) -> str:
+        """Store rows that several snapshots will have; returns their folder for ``commit``."""
+        path = f"{self.root}/shared-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(path)
+        return path
+
+    def commit(self, batch_id: int, df: DataFrame, shared: str | None = None) -> Snapshot:
         path = f"{self.root}/batch={batch_id}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(path)
-        entry = self.spark.createDataFrame([(batch_id, path)], LOG_SCHEMA)
+        entry = self.spark.createDataFrame([(batch_id, path, shared)], LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self.log_path)
-        return Snapshot(batch_id, path)
+        return Snapshot(batch_id, path, shared)
 
     def current(self) -> DataFrame:
         snap = self.latest()

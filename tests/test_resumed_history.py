@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.functions.sketches import approx_distinct
 from starmart.operators.scd import apply_scd2, replace_version
@@ -55,6 +56,19 @@ def test_resumed_daily_batches_apply_late_changes_with_new_keys(spark, tmp_path)
     assert resumed.select("product_unique_id").distinct().count() == resumed.count()
 
 
+def test_daily_batches_store_unchanged_products_once(spark, tmp_path):
+    dim = product_dim(spark)
+    other = dim.withColumns({"product_id": F.lit("p2"), "product_unique_id": F.col("product_unique_id") + 1})
+    dim = dim.unionByName(other)
+    feed = frame(spark, "product_changes", [change("p1", D(2024, m, 1), 1, 100.0 + m, m) for m in (2, 3)])
+    store = SnapshotStore(spark, str(tmp_path / "daily"))
+    result = history.apply_in_daily_batches(store, dim, feed)
+    assert rows(result) == rows(store.current()) == rows(apply_scd2(dim, feed, PRODUCT_VERSIONS))
+    folders = [spark.read.parquet(str(folder)) for folder in (tmp_path / "daily").glob("batch=*")]
+    with_others = [folder for folder in folders if not folder.where("product_id <> 'p1'").isEmpty()]
+    assert len(folders) == 3 and len(with_others) == 1
+
+
 def test_second_replacement_on_one_day_makes_a_version(spark):
     dim = product_dim(spark)
     values = dim.where("product_id = 'p1'").select(*PRODUCT_VERSIONS.attributes)
